@@ -22,19 +22,32 @@ def last_present(value: str, order: str) -> Column:
     return F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
 
 
+def first_present_tied(value: str, order: str) -> Column:
+    """As ``first_present``, and among rows tied on ``order`` the smallest value."""
+    v = F.col(value)
+    return F.min_by(v, F.when(v.isNotNull(), F.struct(F.col(order), v)))
+
+
+def last_present_tied(value: str, order: str) -> Column:
+    """As ``last_present``, and among rows tied on ``order`` the largest value."""
+    v = F.col(value)
+    return F.max_by(v, F.when(v.isNotNull(), F.struct(F.col(order), v)))
+
+
 def bars_1m(seconds: DataFrame) -> DataFrame:
     """Per K, UTC minute and symbol: open, high, low, close, volume and tick count.
 
     Open is the open of the earliest second with an open, close the close of
-    the latest second with a close.  ``tick_count`` counts one-second rows,
+    the latest second with a close; a second delivered twice is a tie, broken
+    by the smaller open and the larger close, so rebuilds give equal rows.  ``tick_count`` counts one-second rows,
     repeats included.  Spreads are kept; empty minutes get no row.
     """
     rows = seconds.withColumn("bar_time", F.date_trunc("minute", "ts_event"))
     return rows.groupBy(*K, "bar_time", "symbol").agg(
-        first_present("open", "ts_event").alias("open"),
+        first_present_tied("open", "ts_event").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        last_present("close", "ts_event").alias("close"),
+        last_present_tied("close", "ts_event").alias("close"),
         F.sum("volume").alias("volume"),
         F.count(F.lit(1)).cast("int").alias("tick_count"),
     ).select(*BAR_1M_COLUMNS)

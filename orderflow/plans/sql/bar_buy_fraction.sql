@@ -1,0 +1,2 @@
+WITH {{catalog}}, {{bars}}
+SELECT instrument_id, date, ts_event, symbol, f, buy, sell FROM split WHERE session = 'FULL'

@@ -1,0 +1,5 @@
+WITH {{catalog}}, {{bars}}
+SELECT instrument_id, session, date, date_trunc('minute', ts_event) AS bar_time, symbol,
+       CAST(sum(buy) AS BIGINT) AS buy_volume, CAST(sum(sell) AS BIGINT) AS sell_volume,
+       CAST(sum(buy) - sum(sell) AS BIGINT) AS delta, CAST(count(*) AS INTEGER) AS trade_count
+FROM split GROUP BY ALL

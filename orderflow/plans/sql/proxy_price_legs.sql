@@ -1,0 +1,6 @@
+WITH {{catalog}}, {{bars}}
+SELECT instrument_id, date, ts_event, symbol, high AS price, buy, sell FROM split WHERE session = 'FULL' AND high = low
+UNION ALL
+SELECT instrument_id, date, ts_event, symbol, high, buy, 0 FROM split WHERE session = 'FULL' AND high <> low
+UNION ALL
+SELECT instrument_id, date, ts_event, symbol, low, 0, sell FROM split WHERE session = 'FULL' AND high <> low
