@@ -24,12 +24,27 @@ def _expand(text: str, depth: int = 0) -> str:
     return _INCLUDE.sub(lambda m: _expand(_text("_" + m.group(1)), depth + 1), text)
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name -> DuckDB SQL, for every query with a reference statement."""
+_RUN_COLUMNS = re.compile(r"^-- run columns: (.*)$", re.MULTILINE)
+
+
+def run_columns(sql: str) -> set:
+    """Columns a statement cannot state because they depend on the run (named in a header comment)."""
+    m = _RUN_COLUMNS.search(sql)
+    return {c.strip() for c in m.group(1).split(",")} if m else set()
+
+
+def reference_sql(exact_only: bool = False) -> dict[str, str]:
+    """Query name -> DuckDB SQL, for every query with a reference statement.
+
+    ``exact_only`` leaves out statements with run-dependent columns.
+    """
     folder = resources.files("orderflow.plans").joinpath("sql")
     out = {}
     for entry in sorted(folder.iterdir(), key=lambda e: e.name):
         name = entry.name
         if name.endswith(".sql") and not name.startswith("_"):
-            out[name[:-4]] = _expand(entry.read_text())
+            text = _expand(entry.read_text())
+            if exact_only and run_columns(text):
+                continue
+            out[name[:-4]] = text
     return out

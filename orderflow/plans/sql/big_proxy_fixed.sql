@@ -1,0 +1,4 @@
+WITH {{catalog}}, {{bars}}
+SELECT ts_event, symbol, price, size, side FROM proxy
+WHERE instrument_id = 'ES' AND session = 'FULL' AND date BETWEEN DATE '2024-02-05' AND DATE '2024-02-16'
+  AND size >= (SELECT min_size_proxy FROM roots WHERE instrument_id = 'ES')

@@ -1,0 +1,7 @@
+WITH {{catalog}}, {{bars}},
+ev AS (SELECT * FROM proxy WHERE instrument_id = 'ES' AND session = 'FULL'
+       AND date BETWEEN DATE '2023-12-04' AND DATE '2024-02-16'),
+cut AS (SELECT quantile_cont(size, 0.99) AS cutoff FROM ev WHERE ts_event < TIMESTAMPTZ '2024-02-05 00:00:00+00')
+SELECT ts_event, symbol, price, size, side FROM ev, cut
+WHERE ts_event BETWEEN TIMESTAMPTZ '2024-02-05 00:00:00+00' AND TIMESTAMPTZ '2024-02-16 23:59:59+00'
+  AND size >= cutoff

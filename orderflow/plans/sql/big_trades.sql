@@ -1,0 +1,11 @@
+WITH {{catalog}}, {{trades}}, {{bars}},
+r AS (SELECT ts_event, symbol, price, size, side FROM events
+      WHERE instrument_id = 'ES' AND session = 'FULL' AND date BETWEEN DATE '2024-02-05' AND DATE '2024-02-16'
+        AND size >= (SELECT min_size_real FROM roots WHERE instrument_id = 'ES')),
+p AS (SELECT ts_event, symbol, price, size, side FROM proxy
+      WHERE instrument_id = 'ES' AND session = 'FULL' AND date BETWEEN DATE '2024-02-05' AND DATE '2024-02-16'
+        AND size >= (SELECT min_size_proxy FROM roots WHERE instrument_id = 'ES'))
+SELECT * FROM r
+UNION ALL
+SELECT * FROM p WHERE CAST(timezone('UTC', ts_event) AS DATE) NOT IN
+    (SELECT CAST(timezone('UTC', ts_event) AS DATE) FROM r)

@@ -1,0 +1,18 @@
+WITH {{catalog}}, {{trades}}, {{bars}},
+ev AS (SELECT * FROM events WHERE instrument_id = 'ES' AND session = 'FULL'
+       AND date BETWEEN DATE '2023-12-04' AND DATE '2024-02-16'),
+evc AS (SELECT avg(size) + 2.5 * stddev_samp(size) AS cutoff FROM ev
+        WHERE ts_event < TIMESTAMPTZ '2024-02-05 00:00:00+00'),
+r AS (SELECT ts_event, symbol, price, size, side FROM ev, evc
+      WHERE ts_event BETWEEN TIMESTAMPTZ '2024-02-05 00:00:00+00' AND TIMESTAMPTZ '2024-02-16 23:59:59+00'
+        AND size >= cutoff),
+pv AS (SELECT * FROM proxy WHERE instrument_id = 'ES' AND session = 'FULL'
+       AND date BETWEEN DATE '2023-12-04' AND DATE '2024-02-16'),
+pvc AS (SELECT quantile_cont(size, 0.99) AS cutoff FROM pv WHERE ts_event < TIMESTAMPTZ '2024-02-05 00:00:00+00'),
+p AS (SELECT ts_event, symbol, price, size, side FROM pv, pvc
+      WHERE ts_event BETWEEN TIMESTAMPTZ '2024-02-05 00:00:00+00' AND TIMESTAMPTZ '2024-02-16 23:59:59+00'
+        AND size >= cutoff)
+SELECT * FROM r
+UNION ALL
+SELECT * FROM p WHERE CAST(timezone('UTC', ts_event) AS DATE) NOT IN
+    (SELECT CAST(timezone('UTC', ts_event) AS DATE) FROM r)

@@ -1,0 +1,9 @@
+WITH {{catalog}}, {{trades}}, {{bars}},
+r AS (SELECT instrument_id, session, CAST(timezone('UTC', bar_time) AS DATE) AS date, bar_time, symbol,
+             buy_volume, sell_volume, delta, trade_count FROM minute_cvd),
+p AS (SELECT instrument_id, session, CAST(timezone('UTC', bar_time) AS DATE) AS date, bar_time, symbol,
+             buy_volume, sell_volume, delta, trade_count FROM minute_cvd_proxy)
+SELECT * FROM r
+UNION ALL
+SELECT * FROM p WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.instrument_id = p.instrument_id
+                                  AND r.session = p.session AND r.date = p.date)

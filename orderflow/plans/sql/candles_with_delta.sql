@@ -1,0 +1,18 @@
+WITH {{catalog}}, {{trades}}, {{bars}},
+wb AS (SELECT *, timezone('UTC', make_timestamp((epoch_us(bar_time) // 300000000) * 300000000)) AS win
+       FROM minute_bars),
+c AS (SELECT instrument_id, session, date, win AS bar_time, symbol,
+             arg_min(open, bar_time) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+             arg_max(close, bar_time) FILTER (WHERE close IS NOT NULL) AS close,
+             CAST(sum(volume) AS BIGINT) AS volume, CAST(sum(tick_count) AS INTEGER) AS tick_count
+      FROM wb GROUP BY instrument_id, session, date, win, symbol),
+wc AS (SELECT *, timezone('UTC', make_timestamp((epoch_us(bar_time) // 300000000) * 300000000)) AS win
+       FROM minute_cvd),
+d AS (SELECT instrument_id, session, win AS bar_time, symbol,
+             CAST(sum(coalesce(buy_volume, 0)) AS BIGINT) AS buy_volume,
+             CAST(sum(coalesce(sell_volume, 0)) AS BIGINT) AS sell_volume,
+             CAST(sum(coalesce(buy_volume, 0)) - sum(coalesce(sell_volume, 0)) AS BIGINT) AS delta
+      FROM wc GROUP BY instrument_id, session, date, win, symbol)
+SELECT c.*, d.buy_volume, d.sell_volume, d.delta
+FROM c LEFT JOIN d ON c.instrument_id = d.instrument_id AND c.session = d.session AND c.bar_time = d.bar_time
+                   AND c.symbol = d.symbol

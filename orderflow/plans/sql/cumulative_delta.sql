@@ -1,0 +1,7 @@
+WITH {{catalog}}, {{trades}},
+d AS (SELECT instrument_id, session, date, bar_time, symbol,
+             CAST(coalesce(buy_volume, 0) - coalesce(sell_volume, 0) AS BIGINT) AS delta0
+      FROM minute_cvd)
+SELECT *, CAST(sum(delta0) OVER (PARTITION BY instrument_id, session, date, symbol ORDER BY bar_time
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cum_delta
+FROM d

@@ -1,0 +1,9 @@
+WITH {{catalog}}, {{trades}},
+w AS (SELECT *, timezone('UTC', make_timestamp((epoch_us(bar_time) // 300000000) * 300000000)) AS win
+      FROM minute_cvd)
+SELECT instrument_id, session, date, win AS bar_time, symbol,
+       CAST(sum(coalesce(buy_volume, 0)) AS BIGINT) AS buy_volume,
+       CAST(sum(coalesce(sell_volume, 0)) AS BIGINT) AS sell_volume,
+       CAST(sum(coalesce(buy_volume, 0)) - sum(coalesce(sell_volume, 0)) AS BIGINT) AS delta,
+       CAST(sum(trade_count) AS INTEGER) AS trade_count
+FROM w GROUP BY instrument_id, session, date, win, symbol

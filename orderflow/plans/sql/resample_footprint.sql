@@ -1,0 +1,7 @@
+WITH {{catalog}}, {{trades}},
+w AS (SELECT *, timezone('UTC', make_timestamp((epoch_us(bar_time) // 1800000000) * 1800000000)) AS win
+      FROM minute_fp)
+SELECT instrument_id, session, date, win AS bar_time, symbol, price,
+       CAST(sum(buy_volume) AS BIGINT) AS buy_volume, CAST(sum(sell_volume) AS BIGINT) AS sell_volume,
+       CAST(sum(trade_count) AS INTEGER) AS trade_count
+FROM w GROUP BY instrument_id, session, date, win, symbol, price

@@ -1,0 +1,9 @@
+WITH {{catalog}}, {{trades}}, {{bars}},
+r AS (SELECT e.instrument_id, e.session, CAST(timezone('UTC', e.ts_event) AS DATE) AS d
+      FROM events e JOIN roots x ON e.instrument_id = x.instrument_id
+      WHERE e.date BETWEEN DATE '2024-02-05' AND DATE '2024-02-16' AND e.size >= x.min_size_real),
+p AS (SELECT p.* FROM proxy p JOIN roots x ON p.instrument_id = x.instrument_id
+      WHERE p.date BETWEEN DATE '2024-02-05' AND DATE '2024-02-16' AND p.size >= x.min_size_proxy)
+SELECT instrument_id, session, ts_event, symbol, price, size, side FROM p
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.instrument_id = p.instrument_id AND r.session = p.session
+                  AND r.d = CAST(timezone('UTC', p.ts_event) AS DATE))
