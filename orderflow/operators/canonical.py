@@ -31,8 +31,18 @@ BAR_OUTPUT = (
 
 
 def _files_side(files: DataFrame) -> DataFrame:
-    chosen = files.select(F.col("file_path").alias("source_file"), "file_date")
-    if chosen.limit(BROADCAST_MAX_FILES + 1).count() <= BROADCAST_MAX_FILES:
+    """The chosen file list as a small materialized table, broadcast when within bounds.
+
+    The list is checkpointed (to the session's checkpoint folder) first.
+    Otherwise the optimizer copies the catalog's filters on the file name
+    (three regular-expression extractions) through the join key onto every
+    delivered row; a materialized list has no such constraints.
+    """
+    from orderflow.session import shared_work_dir
+
+    shared_work_dir(files.sparkSession)
+    chosen = files.select(F.col("file_path").alias("source_file"), "file_date").checkpoint(eager=True)
+    if chosen.count() <= BROADCAST_MAX_FILES:
         chosen = F.broadcast(chosen)
     return chosen
 
