@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.time import utc_date
+from orderflow.session import materialize
 
 MODES = ("real_only", "proxy_only", "real_then_proxy", "proxy_then_real", "both")
 
@@ -29,5 +30,8 @@ def blend_metrics(real: DataFrame, proxy: DataFrame, mode: str = "real_then_prox
         return proxy
     if mode == "both":
         return real.unionByName(proxy)
+    # Real rows feed both the union and the covered dates: materialized once
+    # (one-minute sized), the trade aggregate behind them runs once.
+    real = materialize(real)
     covered = real.select("instrument_id", "session", "date").distinct()
     return real.unionByName(proxy.join(covered, ["instrument_id", "session", "date"], "left_anti"))

@@ -18,8 +18,9 @@ from orderflow.operators.sessions import split_sessions, tag_bar_sessions, tag_t
 from orderflow.sources.catalog import latest_per_date
 from orderflow.sources.tables import BAR_COLUMNS, TRADE_COLUMNS, nonempty_or_fail, require_columns
 
-# Files in a selection above this count are joined by shuffle rather than broadcast.
-BROADCAST_MAX_FILES = 1_000_000
+# Files in a selection above this count are joined by shuffle rather than broadcast
+# (a path and a date are about 100 bytes, so the broadcast list stays near 10 MB).
+BROADCAST_MAX_FILES = 100_000
 
 TRADE_OUTPUT = (
     "instrument_id", "session", "date", "ts_event", "ts_recv", "symbol",
@@ -38,10 +39,9 @@ def _files_side(files: DataFrame) -> DataFrame:
     (three regular-expression extractions) through the join key onto every
     delivered row; a materialized list has no such constraints.
     """
-    from orderflow.session import shared_work_dir
+    from orderflow.session import materialize
 
-    shared_work_dir(files.sparkSession)
-    chosen = files.select(F.col("file_path").alias("source_file"), "file_date").checkpoint(eager=True)
+    chosen = materialize(files.select(F.col("file_path").alias("source_file"), "file_date"))
     if chosen.count() <= BROADCAST_MAX_FILES:
         chosen = F.broadcast(chosen)
     return chosen

@@ -101,3 +101,35 @@ def candles_with_delta(candles: DataFrame, delta: DataFrame) -> DataFrame:
     return candles.join(side, ["instrument_id", "session", "bar_time", "symbol"], "left").select(
         *BAR_1M_COLUMNS, "buy_volume", "sell_volume", "delta"
     )
+
+
+BUBBLE_COLUMNS = (
+    "instrument_id", "session", "bar_time", "symbol", "side", "n_prints", "total_size", "avg_price", "max_size",
+    "first_ts", "last_ts",
+)
+
+
+def big_trade_bubbles(events: DataFrame, interval_minutes: int = 5, offset_minutes: int = 0) -> DataFrame:
+    """Large prints rolled up per N-minute window, symbol and side: the bubble overlay of candles.
+
+    ``events`` carries instrument_id, session and the event columns
+    (ts_event, symbol, price, size, side).  Per group: the number of prints,
+    their total size, the size-weighted price (NULL when the sizes sum to 0),
+    the largest print and the first and last print time.  Windows use the
+    same epoch alignment as ``resample_bars``, so a bubble row matches the
+    candle on (instrument_id, session, bar_time, symbol).  The aggregate is
+    combined map-side, so a busy symbol does not gather its prints in one task.
+    """
+    rows = events.withColumn(
+        "_window", bucket_start(F.col("ts_event"), _seconds(interval_minutes), offset_minutes * 60)
+    )
+    out = rows.groupBy("instrument_id", "session", "_window", "symbol", "side").agg(
+        F.count(F.lit(1)).cast("int").alias("n_prints"),
+        F.sum("size").cast("long").alias("total_size"),
+        F.sum(F.col("price") * F.col("size")).alias("_notional"),
+        F.max("size").cast("long").alias("max_size"),
+        F.min("ts_event").alias("first_ts"),
+        F.max("ts_event").alias("last_ts"),
+    )
+    out = out.withColumn("avg_price", F.try_divide(F.col("_notional"), F.col("total_size").cast("double")))
+    return out.withColumnRenamed("_window", "bar_time").select(*BUBBLE_COLUMNS)

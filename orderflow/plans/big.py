@@ -19,6 +19,7 @@ from orderflow.operators.big_trades import EVENT_COLUMNS, Threshold, blend_event
 from orderflow.operators.canonical import canonical_bars, canonical_trades
 from orderflow.operators.flow import trade_events
 from orderflow.operators.proxy import proxy_events
+from orderflow.operators.resample import big_trade_bubbles as bubbles_of
 from orderflow.operators.thresholds import lookback, percentile_cutoff as pct_cutoff, zscore_cutoff as z_cutoff
 from orderflow.plans.inputs import Inputs
 from orderflow.sources.tables import bounded_broadcast, small_rows
@@ -65,10 +66,10 @@ def _ts_range(first: dt.date, end: dt.date):
     return (F.col("ts_event") >= lo) & (F.col("ts_event") < hi)
 
 
-def real_events(inp: Inputs, instrument_id: str | None, session: str | None, first: dt.date, end: dt.date,
-                root: str | None = None) -> DataFrame:
-    """Signed trade events of one instrument (or all) whose UTC date can fall in [first, end]."""
-    tape = inp.tape.where(_ts_range(first, end))
+def real_events(inp: Inputs, instrument_id: str | None, session: str | None, first: dt.date | None,
+                end: dt.date | None, root: str | None = None) -> DataFrame:
+    """Signed trade events of one instrument (or all) whose UTC date can fall in [first, end] (all dates if unset)."""
+    tape = inp.tape if first is None else inp.tape.where(_ts_range(first, end))
     if root is not None:
         tape = tape.where(F.col("symbol").startswith(root))
     trades = canonical_trades(tape, inp.catalog, inp.refs, only_session=session)
@@ -77,10 +78,10 @@ def real_events(inp: Inputs, instrument_id: str | None, session: str | None, fir
     return trade_events(trades)
 
 
-def estimated_events(inp: Inputs, instrument_id: str | None, session: str | None, first: dt.date, end: dt.date,
-                     root: str | None = None) -> DataFrame:
-    """Proxy events of one instrument (or all) whose New York date can fall in [first, end]."""
-    bars = inp.second_bars.where(_ts_range(first, end))
+def estimated_events(inp: Inputs, instrument_id: str | None, session: str | None, first: dt.date | None,
+                     end: dt.date | None, root: str | None = None) -> DataFrame:
+    """Proxy events of one instrument (or all) whose New York date can fall in [first, end] (all dates if unset)."""
+    bars = inp.second_bars if first is None else inp.second_bars.where(_ts_range(first, end))
     if root is not None:
         bars = bars.where(F.col("symbol").startswith(root))
     canon = canonical_bars(bars, inp.catalog, inp.refs, only_session=session, check_nonempty=False)
@@ -218,3 +219,24 @@ def uncovered_proxy_events(spark, tables_dir: str, start_date=START, end_date=EN
     real_big = select_big(real, start, end, fixed, min_size_col="min_size_real")
     proxy_big = select_big(proxy, start, end, fixed, min_size_col="min_size_proxy")
     return uncovered(proxy_big, real_big).select("instrument_id", "session", *EVENT_COLUMNS)
+
+
+def big_trade_bubbles(spark, tables_dir: str, interval_minutes: int = 5, offset_minutes: int = 0,
+                      source_mode: str = "real_then_proxy") -> DataFrame:
+    """Bubble overlay of N-minute candles, for every instrument, session and date.
+
+    Large prints are those at or above each instrument's fixed minimum size
+    (min_size_real for trades, min_size_proxy for the estimate from bars),
+    blended by ``source_mode`` per instrument, session and UTC date; they are
+    then counted and summed per window, symbol and side.
+    """
+    inp = Inputs(spark, tables_dir)
+    sizes = bounded_broadcast(inp.refs.select("instrument_id", "min_size_real", "min_size_proxy"),
+                              MAX_BROADCAST_INSTRUMENTS)
+    real = real_events(inp, None, None, None, None).join(sizes, "instrument_id")
+    proxy = estimated_events(inp, None, None, None, None).join(sizes, "instrument_id")
+    real_big = real.where(F.col("size") >= F.col("min_size_real"))
+    proxy_big = proxy.where(F.col("size") >= F.col("min_size_proxy"))
+    cols = ["instrument_id", "session", *EVENT_COLUMNS]
+    blended = blend_events(real_big.select(*cols), proxy_big.select(*cols), source_mode)
+    return bubbles_of(blended, interval_minutes, offset_minutes)

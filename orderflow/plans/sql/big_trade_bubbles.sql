@@ -1,0 +1,24 @@
+WITH {{catalog}}, {{trades}}, {{bars}},
+r AS (SELECT e.instrument_id, e.session, e.ts_event, e.symbol, e.price, e.size, e.side
+      FROM events e JOIN roots x ON e.instrument_id = x.instrument_id
+      WHERE e.size >= x.min_size_real),
+p AS (SELECT p.instrument_id, p.session, p.ts_event, p.symbol, p.price, p.size, p.side
+      FROM proxy p JOIN roots x ON p.instrument_id = x.instrument_id
+      WHERE p.size >= x.min_size_proxy),
+blended AS (
+    SELECT * FROM r
+    UNION ALL
+    SELECT * FROM p
+    WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.instrument_id = p.instrument_id AND r.session = p.session
+                      AND CAST(timezone('UTC', r.ts_event) AS DATE) = CAST(timezone('UTC', p.ts_event) AS DATE))
+),
+w AS (SELECT *, timezone('UTC', make_timestamp((epoch_us(ts_event) // 300000000) * 300000000)) AS win
+      FROM blended)
+SELECT instrument_id, session, win AS bar_time, symbol, side,
+       CAST(count(*) AS INTEGER) AS n_prints,
+       CAST(sum(size) AS BIGINT) AS total_size,
+       sum(price * size) / sum(size) AS avg_price,
+       CAST(max(size) AS BIGINT) AS max_size,
+       min(ts_event) AS first_ts,
+       max(ts_event) AS last_ts
+FROM w GROUP BY instrument_id, session, win, symbol, side

@@ -57,3 +57,14 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared work folder for one run's output."""
     base = shared_work_dir(spark).rstrip("/")
     return f"{base}/orderflow-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """``df`` written once to the shared checkpoint folder and read back, with its lineage cut.
+
+    For a result that a plan reads twice (a union and an anti join on it, or
+    a count and a join), so the work behind it runs once.  The copy lives on
+    the folder every executor can reach, so losing an executor loses nothing.
+    """
+    shared_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
