@@ -21,11 +21,10 @@ def assign_instrument(df: DataFrame, refs: DataFrame, symbol_col: str = "symbol"
     join, never a nested loop.  The settings table is broadcast when its row
     count is within ``BROADCAST_MAX_INSTRUMENTS`` and shuffled otherwise.
     """
-    lengths = sorted(
-        {r[0] for r in small_rows(refs.select(F.length("symbol_root")).distinct(), 1000, "root lengths")},
-        reverse=True,
-    )
-    n_refs = refs.limit(BROADCAST_MAX_INSTRUMENTS + 1).count()
+    # One small job: the settings rows per root length give both the lengths and the row count.
+    per_length = small_rows(refs.groupBy(F.length("symbol_root").alias("n")).count(), 1000, "root lengths")
+    lengths = sorted((r["n"] for r in per_length if r["n"] is not None), reverse=True)
+    n_refs = sum(r["count"] for r in per_length)
     settings = [c for c in SETTING_COLUMNS if c in refs.columns]
     out = df
     ids, per_setting = [], {c: [] for c in settings}
