@@ -14,6 +14,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rebalanced writes rely on this to split a heavy (instrument, session, date) over tasks.
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Partitioned stores hold thousands of (instrument, session, date) folders;
     # list them with a parallel job rather than one folder at a time on the driver.

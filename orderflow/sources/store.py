@@ -139,20 +139,21 @@ def write_partitioned(
 ) -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_cols``, replacing only those partitions.
 
-    With ``one_file_per_partition`` rows are hashed by partition, so each
-    partition becomes one sorted file (right for the one-minute tables,
-    whose partitions are small).  Otherwise rows are range-partitioned on the
-    partition columns and the first sort column, so a heavy day is split over
-    several tasks and files instead of landing on one task.
+    With ``one_file_per_partition`` rows are hashed by partition over an
+    explicit task count, so each partition becomes one sorted file (right for
+    the one-minute tables, whose partitions are small; left to adaptive
+    coalescing, a small output would collapse into one task writing every
+    partition file in turn).  Otherwise the rows are rebalanced on the
+    partition columns: hashed by partition, with adaptive execution splitting
+    a partition past the advisory size (a heavy day) over several tasks and
+    files and merging small ones.  Unlike range partitioning, this needs no
+    sampling pass, which would compute the whole input a second time.
     """
     parts = [F.col(c) for c in partition_cols]
-    # An explicit task count: left to adaptive coalescing, a small day's output
-    # would collapse into one task writing every partition file in turn.
-    tasks = writer_tasks(df.sparkSession)
     if one_file_per_partition:
-        laid_out = df.repartition(tasks, *parts)
+        laid_out = df.repartition(writer_tasks(df.sparkSession), *parts)
     else:
-        laid_out = df.repartitionByRange(tasks, *parts, F.col(sort_cols[0]))
+        laid_out = df.hint("rebalance", *partition_cols)
     (
         laid_out.sortWithinPartitions(*partition_cols, *sort_cols)
         .write.mode("overwrite")
