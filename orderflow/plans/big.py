@@ -22,6 +22,7 @@ from orderflow.operators.proxy import proxy_events
 from orderflow.operators.resample import big_trade_bubbles as bubbles_of
 from orderflow.operators.thresholds import lookback, percentile_cutoff as pct_cutoff, zscore_cutoff as z_cutoff
 from orderflow.plans.inputs import Inputs
+from orderflow.sources.store import scan_partitions
 from orderflow.sources.tables import bounded_broadcast, small_rows
 
 # Instrument settings above this many rows are joined by shuffle.
@@ -46,6 +47,34 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
+# Stored canonical tables (``trades`` and ``ohlcv_1s`` under a store root), as the ingest jobs write them.
+STORED_TRADES_SCHEMA = T.StructType(
+    [
+        T.StructField("instrument_id", T.StringType()),
+        T.StructField("session", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("ts_event", T.TimestampType()),
+        T.StructField("ts_recv", T.TimestampType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("size", T.LongType()),
+        T.StructField("side", T.ShortType()),
+        T.StructField("sequence", T.LongType()),
+        T.StructField("flags", T.LongType()),
+    ]
+)
+STORED_BARS_SCHEMA = T.StructType(
+    [
+        T.StructField("instrument_id", T.StringType()),
+        T.StructField("session", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("ts_event", T.TimestampType()),
+        T.StructField("symbol", T.StringType()),
+        *[T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close")],
+        T.StructField("volume", T.LongType()),
+    ]
+)
+
 
 def _settings(inp: Inputs, instrument_id: str):
     rows = small_rows(inp.refs.where(F.col("instrument_id") == instrument_id), 1, "instrument settings")
@@ -100,12 +129,18 @@ def find_big_trades(
     proxy: Threshold | None = Threshold("fixed_count"),
     source_mode: str = "real_then_proxy",
     sort: bool = True,
+    store_root: str | None = None,
 ) -> DataFrame:
     """Large prints of one instrument and session, blended by ``source_mode``, ordered by ts_event.
 
     An unset source counts as empty; fixed minimum sizes default to the
     instrument's settings (min_size_real, min_size_proxy).  An empty result
     keeps the five event columns.
+
+    Events come from the delivered tables, or with ``store_root`` from the
+    stored canonical tables there (``trades`` and ``ohlcv_1s``, as the
+    ingest jobs write them), read with partition pruning on instrument,
+    session and the dates needed; absent partitions give no events.
     """
     start = dt.date.fromisoformat(str(start_date))
     end = dt.date.fromisoformat(str(end_date))
@@ -116,13 +151,22 @@ def find_big_trades(
     if need_real:
         if real.method == "fixed_count" and real.min_size is None:
             real = Threshold("fixed_count", min_size=int(ref["min_size_real"]))
-        events = real_events(inp, instrument_id, session, _first_read_date(start, real), end, ref["symbol_root"])
+        first = _first_read_date(start, real)
+        if store_root is None:
+            events = real_events(inp, instrument_id, session, first, end, ref["symbol_root"])
+        else:
+            events = trade_events(scan_partitions(inp.spark, store_root, "trades", instrument_id, session, first,
+                                                  end, STORED_TRADES_SCHEMA))
         real_big = select_big(events, start, end, real)
     if need_proxy:
         if proxy.method == "fixed_count" and proxy.min_size is None:
             proxy = Threshold("fixed_count", min_size=int(ref["min_size_proxy"]))
-        events = estimated_events(inp, instrument_id, session, _first_read_date(start, proxy), end,
-                                  ref["symbol_root"])
+        first = _first_read_date(start, proxy)
+        if store_root is None:
+            events = estimated_events(inp, instrument_id, session, first, end, ref["symbol_root"])
+        else:
+            events = proxy_events(scan_partitions(inp.spark, store_root, "ohlcv_1s", instrument_id, session, first,
+                                                  end, STORED_BARS_SCHEMA))
         proxy_big = select_big(events, start, end, proxy)
     out = blend_events(real_big, proxy_big, source_mode)
     if out is None:

@@ -187,9 +187,12 @@ def scan_partitions(
 ) -> DataFrame:
     """One instrument and session over an inclusive date range; pruned on the partition columns.
 
-    Absent data gives an empty result of ``schema``.
+    Absent data gives an empty result of ``schema``.  Columns are cast to
+    ``schema``, since partition values are typed by inference when read (an
+    instrument id of digits would otherwise come back as a number).
     """
     df = read_store_table(spark, root, table, schema)
+    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return df.where(
         (F.col("instrument_id") == instrument_id)
         & (F.col("session") == session)
