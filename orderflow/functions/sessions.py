@@ -14,6 +14,28 @@ def _local(ts: Column, tz) -> Column:
     return F.from_utc_timestamp(ts, tz if isinstance(tz, Column) else F.lit(tz))
 
 
+def wall_clock(ts: Column, tz, zones=None) -> Column:
+    """``ts`` read on the wall clock of zone ``tz`` (a name, or a column of names).
+
+    With a zone column, ``zones`` lists the names it can hold: each becomes a
+    literal branch, so a zone is resolved once per query rather than parsed
+    again on every row.  A row whose zone is not listed gets NULL.
+    """
+    if isinstance(tz, Column) and zones:
+        out = None
+        for zone in zones:
+            here = F.from_utc_timestamp(ts, F.lit(zone))
+            out = F.when(tz == zone, here) if out is None else out.when(tz == zone, here)
+        return out
+    return _local(ts, tz)
+
+
+def regular_hours_on_clock(local: Column, start_seconds: Column, end_seconds: Column) -> Column:
+    """True on Monday to Friday of the wall clock ``local`` with its time of day in [start, end) seconds."""
+    sod = F.hour(local) * 3600 + F.minute(local) * 60 + F.second(local)
+    return (F.weekday(local) < 5) & (sod >= start_seconds) & (sod < end_seconds)
+
+
 def local_date(ts: Column, tz) -> Column:
     """Calendar date of ``ts`` on the wall clock of zone ``tz`` (name or column)."""
     return F.to_date(_local(ts, tz))

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderflow.functions.sessions import seconds_of_day
 from orderflow.functions.sides import encode_side_text
 from orderflow.operators.instruments import assign_instrument
 from orderflow.operators.sessions import split_sessions, tag_bar_sessions, tag_trade_sessions
 from orderflow.sources.catalog import latest_per_date
-from orderflow.sources.tables import BAR_COLUMNS, TRADE_COLUMNS, nonempty_or_fail, require_columns
+from orderflow.sources.tables import BAR_COLUMNS, TRADE_COLUMNS, nonempty_or_fail, require_columns, small_rows
 
 # Files in a selection above this count are joined by shuffle rather than broadcast
 # (a path and a date are about 100 bytes, so the broadcast list stays near 10 MB).
@@ -32,16 +33,17 @@ BAR_OUTPUT = (
 
 
 def _files_side(files: DataFrame) -> DataFrame:
-    """The chosen file list as a small materialized table, broadcast when within bounds.
+    """The chosen file list as a small stored table, broadcast when within bounds.
 
-    The list is checkpointed (to the session's checkpoint folder) first.
+    The list is written to the shared work folder and read back first.
     Otherwise the optimizer copies the catalog's filters on the file name
-    (three regular-expression extractions) through the join key onto every
-    delivered row; a materialized list has no such constraints.
+    (the date parsed by regular expressions must not be NULL) through the
+    join key onto every delivered row, and evaluates them per row; a table
+    read back from Parquet has no such constraints (a checkpoint keeps them).
     """
-    from orderflow.session import materialize
+    from orderflow.session import stored_copy
 
-    chosen = materialize(files.select(F.col("file_path").alias("source_file"), "file_date"))
+    chosen = stored_copy(files.select(F.col("file_path").alias("source_file"), "file_date"), "chosen-files")
     if chosen.count() <= BROADCAST_MAX_FILES:
         chosen = F.broadcast(chosen)
     return chosen
@@ -169,8 +171,13 @@ def canonical_bars(
         *[F.col(c).cast("double").alias(c) for c in ("open", "high", "low", "close")],
         F.col("volume").cast("long").alias("volume"),
     )
+    # Regular hours become seconds on the settings side (one row per instrument), not per bar.
+    refs = refs.withColumns(
+        {"rth_start_s": seconds_of_day(F.col("rth_start")), "rth_end_s": seconds_of_day(F.col("rth_end"))}
+    )
+    zones = [r[0] for r in small_rows(refs.select("rth_tz").distinct(), 1000, "time zones") if r[0] is not None]
     tagged = assign_instrument(typed, refs).where(F.col("instrument_id").isNotNull())
-    tagged = tag_bar_sessions(tagged)
+    tagged = tag_bar_sessions(tagged, zones)
     if check_nonempty:
         nonempty_or_fail(tagged, "no one-second bars left after the symbol filters")
     if not sessions:

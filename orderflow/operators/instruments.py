@@ -10,7 +10,9 @@ from orderflow.sources.tables import small_rows
 # Settings tables larger than this are joined with a shuffle instead of a broadcast.
 BROADCAST_MAX_INSTRUMENTS = 100_000
 
-SETTING_COLUMNS = ("rth_tz", "rth_start", "rth_end", "tick_size", "min_size_real", "min_size_proxy")
+SETTING_COLUMNS = (
+    "rth_tz", "rth_start", "rth_end", "rth_start_s", "rth_end_s", "tick_size", "min_size_real", "min_size_proxy",
+)
 
 
 def assign_instrument(df: DataFrame, refs: DataFrame, symbol_col: str = "symbol") -> DataFrame:

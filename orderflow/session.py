@@ -70,3 +70,15 @@ def materialize(df):
     """
     shared_work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_copy(df, label: str):
+    """``df`` written as a Parquet table under the shared work folder and read back.
+
+    Unlike ``materialize``, the copy carries nothing of the plan that made it:
+    a checkpoint keeps the original plan's constraints, which the optimizer
+    then copies through join keys onto the other side of a join.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

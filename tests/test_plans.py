@@ -52,6 +52,18 @@ def test_minute_delta_reads_only_the_columns_it_needs(inp):
         assert unused not in schema
 
 
+def test_file_dates_are_not_parsed_per_delivered_row(inp):
+    # The file list is joined by name; its date parsing must stay on the list, not run on every row.
+    for df in (canonical_trades(inp.tape, inp.catalog, inp.refs),
+               canonical_bars(inp.second_bars, inp.catalog, inp.refs)):
+        text = plan_text(df)
+        blocks = re.split(r"\n(?=\(\d+\) )", text)
+        row_filters = [b for b in blocks if b.startswith("(") and " Filter" in b.split("\n", 1)[0]
+                       and ("source_file" in b and "file_path" not in b)]
+        assert row_filters
+        assert not any("regexp_extract" in b for b in row_filters)
+
+
 def test_proxy_legs_scan_the_bars_once(inp):
     text = plan_text(footprint_proxy_1m(canonical_bars(inp.second_bars, inp.catalog, inp.refs)))
     assert len(scans_of(text, "second_bars")) == 1
