@@ -21,6 +21,7 @@ from orderflow.operators.canonical import (
     trade_files,
 )
 from orderflow.operators.daily import require_series
+from orderflow.session import materialize
 from orderflow.operators.sessions import RTH_END, RTH_START, RTH_TZ
 from orderflow.sources.store import (
     K,
@@ -128,6 +129,8 @@ def build_partitions(
     else:
         pending = source.select(*K).distinct().join(stored_partitions(spark, store_root, table, spec), list(K),
                                                     "left_anti")
+        # One row per partition, read three times below (emptiness, row selection, log): computed once.
+        pending = materialize(pending)
         if pending.limit(1).count() == 0:
             return operator(source.limit(0))
         todo = _keys_in(source, pending)
