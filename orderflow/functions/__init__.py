@@ -3,7 +3,13 @@
 from orderflow.functions.files import file_date_from_name
 from orderflow.functions.numbers import clean_number, parse_daily_date
 from orderflow.functions.proxy import buy_fraction, split_buy, split_sell
-from orderflow.functions.sessions import local_date, in_regular_hours, seconds_of_day
+from orderflow.functions.sessions import (
+    in_regular_hours,
+    local_date,
+    regular_hours_on_clock,
+    seconds_of_day,
+    wall_clock,
+)
 from orderflow.functions.sides import encode_side_text, event_side
 from orderflow.functions.time import bucket_start, utc_date
 
@@ -16,7 +22,9 @@ __all__ = [
     "split_sell",
     "local_date",
     "in_regular_hours",
+    "regular_hours_on_clock",
     "seconds_of_day",
+    "wall_clock",
     "encode_side_text",
     "event_side",
     "bucket_start",

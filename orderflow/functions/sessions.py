@@ -56,8 +56,6 @@ def in_regular_hours(ts: Column, tz, start_hhmm, end_hhmm) -> Column:
     Follows daylight saving through the zone rules; there is no holiday
     calendar.  The window cannot wrap midnight.
     """
-    local = _local(ts, tz)
     start = start_hhmm if isinstance(start_hhmm, Column) else F.lit(start_hhmm)
     end = end_hhmm if isinstance(end_hhmm, Column) else F.lit(end_hhmm)
-    sod = F.hour(local) * 3600 + F.minute(local) * 60 + F.second(local)
-    return (F.weekday(local) < 5) & (sod >= seconds_of_day(start)) & (sod < seconds_of_day(end))
+    return regular_hours_on_clock(_local(ts, tz), seconds_of_day(start), seconds_of_day(end))
