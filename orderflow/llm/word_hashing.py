@@ -69,3 +69,11 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
         total = (total ^ words[k : k + len(total)]) * _MULTIPLIER + np.uint64(k)
         total ^= total >> np.uint64(29)
     return mix(total)
+
+
+def shingle_sets(texts: list[bytes | None], size: int) -> list[np.ndarray]:
+    """The distinct shingle hashes of each text, sorted."""
+    words, at = word_hashes(texts)
+    runs = shingle_hashes(words, size) if len(words) >= size else words
+    bounds = zip(at[:-1].tolist(), at[1:].tolist(), strict=True)
+    return [np.unique(runs[a : b - size + 1] if b - a >= size else shingle_hashes(words[a:b], size)) for a, b in bounds]
