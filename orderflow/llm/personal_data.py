@@ -39,6 +39,7 @@ MAIL_SERVICES = "gmail outlook hotmail yahoo icloud proton gmx web aol"
 GIVEN_NAMES = "James Mary John Linda Robert Anna Peter Maria Thomas Laura Jean Marie Pierre Claire Hans Ursula Klaus Petra Jose Carmen Juan Ana"
 _PERSONAL_CONTEXT = r"(?i)\b(?:phone|tel|telefon|call|mobile|fax|e-?mail|contact|passport|iban|account|card|ssn|born|named?)\b"
 _OTHER_CONTEXT = r"(?i)\b(?:version|isbn|issn|invoice|order|page|section|chapter|price|total|figure|table|since|until)\b"
+_CANDIDATES = [f"_{k}" for k in CANDIDATE_PATTERNS]
 _CONTEXT_CHARS = 40
 _ROUNDS = 30
 
@@ -66,7 +67,7 @@ def _is_valid(kind: str, match: Column) -> Column:
 
 
 def _with_matches(documents: DataFrame, patterns: dict[str, str], text: str = "text") -> DataFrame:
-    """``documents`` with an array of (start, end, match, before) for each pattern, under its name; ``before`` is the text just before.
+    """``documents`` with an array of (start, end, match, before) for each pattern, named ``_<its name>``; ``before`` is the text just before.
 
     Offsets are in code points, end exclusive.  Each text is searched once, and split only if something was found.
     """
@@ -90,7 +91,7 @@ def _with_matches(documents: DataFrame, patterns: dict[str, str], text: str = "t
         nothing = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
         return F.when(pieces.isNotNull(), F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), nothing, step, lambda done: done["spans"])).otherwise(none)
 
-    return cut.withColumns({k: located(k) for k in patterns}).drop(*(f"_{x}_{k}" for k in patterns for x in "mp"))
+    return cut.withColumns({f"_{k}": located(k) for k in patterns}).drop(*(f"_{x}_{k}" for k in patterns for x in "mp"))
 
 
 def _votes(c: Column) -> list[Column]:
@@ -140,7 +141,7 @@ def train_span_classifier(documents: DataFrame) -> list[float]:
 
     Only counts of equal votes and shapes leave the cluster: some thousands of rows at most, whatever the number of documents.
     """
-    seen = _with_matches(documents.select("text"), CANDIDATE_PATTERNS).select(F.explode(F.concat(*CANDIDATE_PATTERNS)).alias("c"))
+    seen = _with_matches(documents.select("text"), CANDIDATE_PATTERNS).select(F.explode(F.concat(*_CANDIDATES)).alias("c"))
     kinds = seen.select(F.array(*_votes(F.col("c"))).alias("votes"), _features(F.col("c")).alias("features")).groupBy("votes", "features").count().collect()
     if not kinds:
         return []
@@ -163,7 +164,7 @@ def find_personal_data(documents: DataFrame, classifier: list[float], least: flo
     found = _with_matches(documents, BASE_PATTERNS | (CANDIDATE_PATTERNS if classifier else {}), text)
     of_kind = lambda kind, spans: F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     sound = lambda kind: lambda s: _is_valid(kind, s["match"])
-    based = found.withColumn("personal", F.concat(*(of_kind(k, F.filter(k, sound(k))) for k in BASE_PATTERNS))).drop(*BASE_PATTERNS)
+    based = found.withColumn("personal", F.concat(*(of_kind(k, F.filter(f"_{k}", sound(k))) for k in BASE_PATTERNS))).drop(*(f"_{k}" for k in BASE_PATTERNS))
     if not classifier:
         return based
 
@@ -173,8 +174,8 @@ def find_personal_data(documents: DataFrame, classifier: list[float], least: flo
         apart = ~F.exists("personal", lambda p: (p["start"] < s["end"]) & (s["start"] < p["end"]))
         return apart & (margin >= log(least / (1 - least)))
 
-    judged = F.filter(F.array_sort(F.concat(*CANDIDATE_PATTERNS)), is_personal)
-    return based.withColumn("personal", F.concat("personal", of_kind("other", judged))).drop(*CANDIDATE_PATTERNS)
+    judged = F.filter(F.array_sort(F.concat(*_CANDIDATES)), is_personal)
+    return based.withColumn("personal", F.concat("personal", of_kind("other", judged))).drop(*_CANDIDATES)
 
 
 def masked(text: Column, spans: Column) -> Column:
