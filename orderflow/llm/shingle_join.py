@@ -140,41 +140,52 @@ def _candidates(shared: DataFrame, percent: int) -> DataFrame:
     return shared.groupBy("bucket").applyInArrow(run, "set_id bigint, n bigint, shingles array<bigint>")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets reach the threshold: overlaps are counted in each fragment and summed."""
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) with their sizes and ``both``, the size of the intersection: counted in each fragment and summed."""
     cut = sets.select("set_id", "n", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(_PIECES - 1)), lambda k: F.filter("shingles", lambda s: F.pmod(s, F.lit(_PIECES)) == k)
     )).alias("piece", "part")).where(F.size("part") > 0)
     side = lambda x: cut.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), "piece", F.col("part").alias(f"part_{x}"))
     partial = pairs.join(side("a"), "a").join(side("b"), ["b", "piece"]).select("a", "b", "n_a", "n_b", F.size(F.array_intersect("part_a", "part_b")).alias("both"))
-    return partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("both").alias("both")).where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
+    return partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("both").alias("both"))
 
 
-def _can_reach(percent: int, a: str, b: str) -> Column:
-    """Whether the sizes and numbers of shared shingles of two sets leave the threshold in reach."""
-    n = F.col(f"{a}.n") + F.col(f"{b}.n")
-    most = F.least(F.col(f"{a}.held"), F.col(f"{b}.held"))
-    return 100 * most >= percent * (n - most)
+def _reaches(percent: int, n: Column, both: Column) -> Column:
+    """Whether sets with ``n`` shingles, both sizes added, are linked if they share ``both``."""
+    return 100 * both >= percent * (n - both)
 
 
 def similar_sets(documents: DataFrame, total_shingles: int, words: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
     """``node`` (a set_id) and ``component`` for the sets that are linked with another one."""
     bits = max(4, int(total_shingles / FRAGMENT_SHINGLES).bit_length())
     sets = stored_copy(_candidates(_shared_by_bucket(_slices(documents, words, bits), 1 << bits), percent), "candidates")
+    linked = _reaches(percent, F.col("n_a") + F.col("n_b"), F.col("both"))
     held = F.size("shingles")
     rare = held - F.ceil(F.col("n") * percent / 100).cast("int") + 1  # two sets that reach the threshold share one of these
-    postings = sets.select("set_id", "n", held.alias("held"), F.explode(F.slice("shingles", F.lit(1), rare)).alias("shingle"))
+    postings = sets.select("set_id", "n", held.alias("held"), F.posexplode(F.slice("shingles", F.lit(1), rare)).alias("place", "shingle"))
     # The hub of a shingle is the set with the fewest shingles of its own.
-    hubs = postings.groupBy("shingle").agg(F.min(F.struct((1 - F.col("held") / F.col("n")).alias("own"), "set_id", "n", "held")).alias("h"), F.count(F.lit(1)).alias("sets")).where("sets > 1").select("shingle", "h.*")
-    spokes = postings.alias("x").join(hubs.alias("h"), "shingle").where("x.set_id <> h.set_id").where(_can_reach(percent, "x", "h"))
-    first = stored_copy(_links(spokes.select(F.least("x.set_id", "h.set_id").alias("a"), F.greatest("x.set_id", "h.set_id").alias("b")).distinct(), sets, percent), "links")
+    hubs = postings.groupBy("shingle").agg(
+        F.min(F.struct((1 - F.col("held") / F.col("n")).alias("own"), "set_id", "n", "held")).alias("hub"), F.count(F.lit(1)).alias("sets")
+    ).where("sets > 1").select("shingle", F.col("hub.set_id").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.held").alias("hub_held"))
+    spokes = stored_copy(postings.join(hubs, "shingle").where("set_id <> hub"), "spokes")
+    near = spokes.where(_reaches(percent, F.col("n") + F.col("hub_n"), F.least("held", "hub_held")))
+    compared = stored_copy(_overlaps(near.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), sets), "overlaps")
+    first = compared.where(linked).select("a", "b")
     joined = connected_components(first)
-    label = lambda rows: rows.join(joined, F.col("set_id") == F.col("node"), "left").withColumn("label", F.coalesce("component", "set_id")).drop("node", "component")
-    labelled = label(postings)
-    apart = labelled.alias("x").join(label(hubs).select("shingle", F.col("label").alias("hub_label")), "shingle").where("label <> hub_label")
-    others = apart.alias("x").join(labelled.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) & _can_reach(percent, "x", "y"))
-    second = _links(others.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct(), sets, percent)
-    return connected_components(first.union(second))
+    label = lambda rows, of, name: rows.join(joined.toDF(of, name), of, "left").withColumn(name, F.coalesce(name, of))
+    # What two sets share lies in their hub or outside it, and each part is at most what the smaller side has there.  Taking this shingle as
+    # the rarest that they share (a pair is found at that one, if not here), it also lies in what is left of both.  Few pairs pass.
+    known = spokes.join(compared.select(F.col("a").alias("set_id"), F.col("b").alias("hub"), "both"), ["set_id", "hub"], "left").select(
+        "shingle", "set_id", "hub", "n", (F.col("held") - F.col("place")).alias("left"), F.coalesce("both", "held").alias("inside"), F.coalesce(F.col("held") - F.col("both"), "held").alias("outside")
+    )
+    labelled = label(label(known, "set_id", "component"), "hub", "hub_component")
+    most = F.least(F.least("x.inside", "y.inside") + F.least("x.outside", "y.outside"), "x.left", "y.left")
+    others = labelled.where("component <> hub_component").alias("x").join(
+        labelled.alias("y"),
+        (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & _reaches(percent, F.col("x.n") + F.col("y.n"), most),
+    )
+    rest = others.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+    return connected_components(first.union(_overlaps(rest, sets).where(linked).select("a", "b")))
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
