@@ -92,11 +92,12 @@ def candles_with_delta(candles: DataFrame, delta: DataFrame) -> DataFrame:
     """Candles with the same window's buy, sell and delta; NULL where no trade row matches.
 
     Matched on instrument, session, window start and symbol only: candles
-    carry New York partition dates and trade tables UTC dates.  Both inputs
-    are aggregates with one row per key, so the join emits one row per candle.
+    carry New York partition dates and trade tables UTC dates.  A window over
+    UTC midnight has a delta row for each date; they are summed first, so the
+    join emits one row per candle.
     """
-    side = delta.select(
-        "instrument_id", "session", "bar_time", "symbol", "buy_volume", "sell_volume", "delta"
+    side = delta.groupBy("instrument_id", "session", "bar_time", "symbol").agg(
+        *(F.sum(c).alias(c) for c in ("buy_volume", "sell_volume", "delta"))
     )
     return candles.join(side, ["instrument_id", "session", "bar_time", "symbol"], "left").select(
         *BAR_1M_COLUMNS, "buy_volume", "sell_volume", "delta"

@@ -21,7 +21,7 @@ from orderflow.operators.canonical import (
     trade_files,
 )
 from orderflow.operators.daily import require_series
-from orderflow.session import materialize
+from orderflow.session import materialize, stored_copy
 from orderflow.operators.sessions import RTH_END, RTH_START, RTH_TZ
 from orderflow.sources.store import (
     K,
@@ -67,26 +67,32 @@ def ingest_trades(
     to load.  A file holds rows of two UTC dates (the evening session belongs
     to the next day's file), so each UTC date it touches is rebuilt whole:
     from every latest file dated the day before, the day itself and the day
-    after.  Only those date partitions are replaced.  Invalid rows go to
+    after.  Rows of files that the catalog no longer lists are kept, and all other
+    dates stay as they are.  Invalid rows go to
     ``<store_root>/_quarantine/trades`` with the reason, by file date.
     """
     latest = trade_files(catalog)
-    if files is None:
+    has_log = partition_log(spark, store_root).where(F.col("table_name") == "trades").limit(1).count() > 0
+    if files is None and not has_log:
         load, touched = latest, None
     else:
-        first = canonical_trades(tape, catalog, refs, files=files).select("date").distinct()
+        first = canonical_trades(tape, catalog, refs, files=latest if files is None else files).select("date").distinct()
         dates = [r.date for r in small_rows(first, MAX_TOUCHED_DATES, "touched dates")]
         if not dates:
             return read_store_table(spark, store_root, "trades").limit(0)
         near = sorted({d + dt.timedelta(days=k) for d in dates for k in (-1, 0, 1)})
         load = latest.where(F.col("file_date").isin(*near))
         touched = dates
-    rows = canonical_trades(tape, catalog, refs, files=load)
+    rows = canonical_trades(tape, catalog, refs, files=load, keep_source=True)
+    path = table_path(store_root, "trades")
     if touched is not None:
         rows = rows.where(F.col("date").isin(*touched))
-    path = table_path(store_root, "trades")
-    write_partitioned(rows, path, ["ts_event", "sequence"], one_file_per_partition=False,
-                      whole_table=touched is None)
+    if touched is not None and has_log:
+        # A touched date may hold rows of files that are no longer listed; they are written again with it.
+        listed = catalog.select(F.col("file_path").alias("source_file"))
+        kept = spark.read.parquet(path).where(F.col("date").isin(*touched)).join(listed, "source_file", "left_anti")
+        rows = rows.unionByName(stored_copy(kept.select(*rows.columns), "kept_trades"))
+    write_partitioned(rows, path, ["ts_event", "sequence"], one_file_per_partition=False)
     (
         rejected_trades(tape, catalog, refs, files=load)
         .write.mode("overwrite")
@@ -116,7 +122,9 @@ def build_partitions(
     """Build ``operator(source)`` for the source partitions not yet stored under ``spec``.
 
     Pending = source (instrument_id, session, date) minus partitions whose
-    latest log entry has the current spec hash; ``force`` rebuilds all.  One
+    latest log entry has the current spec hash; ``force`` rebuilds all that
+    ``source`` holds.  Other stored partitions stay as they are, also when
+    the log is absent.  One
     aggregate over all pending dates (no loop over days), one write that
     replaces only those partitions, then the partitions log and whole-table
     coverage.  Nothing pending is success and writes nothing.  Returns the
@@ -125,7 +133,7 @@ def build_partitions(
     path = table_path(store_root, table)
     has_log = partition_log(spark, store_root).where(F.col("table_name") == table).limit(1).count() > 0
     if force or not has_log:
-        todo, pending = source, None
+        todo, pending = source, materialize(source.select(*K).distinct())
     else:
         pending = source.select(*K).distinct().join(stored_partitions(spark, store_root, table, spec), list(K),
                                                     "left_anti")
@@ -135,10 +143,8 @@ def build_partitions(
             return operator(source.limit(0))
         todo = _keys_in(source, pending)
     out = operator(todo)
-    write_partitioned(out, path, sort_cols, one_file_per_partition=one_file_per_partition,
-                      whole_table=pending is None and not has_log)
-    stored = spark.read.parquet(path)
-    written = stored if pending is None else _keys_in(stored, pending)
+    write_partitioned(out, path, sort_cols, one_file_per_partition=one_file_per_partition)
+    written = _keys_in(spark.read.parquet(path), pending)
     record_partitions(spark, store_root, table, written, time_col, spec, attempted=pending)
     append_manifest(spark, store_root, table, coverage_records(spark, store_root, table, spec))
     return written.select(*out.columns)
