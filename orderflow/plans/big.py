@@ -21,9 +21,13 @@ from orderflow.operators.flow import trade_events
 from orderflow.operators.proxy import proxy_events
 from orderflow.operators.resample import big_trade_bubbles as bubbles_of
 from orderflow.operators.thresholds import lookback, percentile_cutoff as pct_cutoff, zscore_cutoff as z_cutoff
+from orderflow.plans.bars import store_bars
 from orderflow.plans.inputs import Inputs
+from orderflow.plans.jobs import ingest_trades
+from orderflow.session import fresh_dir
 from orderflow.sources.store import scan_partitions
 from orderflow.sources.tables import bounded_broadcast, small_rows
+from orderflow.sources.trade_store import read_trades
 
 # Instrument settings above this many rows are joined by shuffle.
 MAX_BROADCAST_INSTRUMENTS = 100_000
@@ -47,22 +51,7 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
-# Stored canonical tables (``trades`` and ``ohlcv_1s`` under a store root), as the ingest jobs write them.
-STORED_TRADES_SCHEMA = T.StructType(
-    [
-        T.StructField("instrument_id", T.StringType()),
-        T.StructField("session", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("ts_event", T.TimestampType()),
-        T.StructField("ts_recv", T.TimestampType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("size", T.LongType()),
-        T.StructField("side", T.ShortType()),
-        T.StructField("sequence", T.LongType()),
-        T.StructField("flags", T.LongType()),
-    ]
-)
+# Stored one-second bars, as the ingest writes them.
 STORED_BARS_SCHEMA = T.StructType(
     [
         T.StructField("instrument_id", T.StringType()),
@@ -155,8 +144,8 @@ def find_big_trades(
         if store_root is None:
             events = real_events(inp, instrument_id, session, first, end, ref["symbol_root"])
         else:
-            events = trade_events(scan_partitions(inp.spark, store_root, "trades", instrument_id, session, first,
-                                                  end, STORED_TRADES_SCHEMA))
+            wanted = (F.col("instrument_id") == instrument_id) & (F.col("session") == session) & F.col("date").between(first, end)
+            events = trade_events(read_trades(inp.spark, store_root).where(wanted))
         real_big = select_big(events, start, end, real)
     if need_proxy:
         if proxy.method == "fixed_count" and proxy.min_size is None:
@@ -180,6 +169,15 @@ def big_trades(spark, tables_dir: str) -> DataFrame:
     return find_big_trades(Inputs(spark, tables_dir))
 
 
+def big_trades_stored(spark, tables_dir: str) -> DataFrame:
+    """The same large prints from stored trades and one-second bars, reading only the partitions asked for."""
+    inp = Inputs(spark, tables_dir)
+    store = fresh_dir(spark, "big_trades_stored")
+    ingest_trades(inp.spark, inp.tape, inp.catalog, inp.refs, store)
+    store_bars(inp, store)
+    return find_big_trades(inp, store_root=store)
+
+
 def big_real_fixed(spark, tables_dir: str) -> DataFrame:
     """Real trades at or above the instrument's fixed minimum size."""
     return find_big_trades(Inputs(spark, tables_dir), proxy=None, source_mode="real_only")

@@ -8,8 +8,8 @@ whose log entry is missing.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +29,13 @@ from orderflow.sources.store import (
     append_manifest,
     coverage_records,
     partition_log,
-    read_store_table,
     record_partitions,
+    spec_hash,
     stored_partitions,
     table_path,
     write_partitioned,
 )
-from orderflow.sources.tables import small_rows
-
-# Touched dates of one incremental trade ingest are listed to pick neighbour files;
-# more than this many means the run is a full reload.
-MAX_TOUCHED_DATES = 100_000
+from orderflow.sources.trade_store import files_to_load, read_trades, refresh_partition_log, write_load
 
 TRADES_SPEC = TableSpec(
     table="trades",
@@ -61,50 +57,32 @@ def ingest_trades(
     files: DataFrame | None = None,
     spec: TableSpec = TRADES_SPEC,
 ) -> DataFrame:
-    """Load canonical trades into ``<store_root>/trades``; returns the stored rows of the touched dates.
+    """Load canonical trades into ``<store_root>/trades``; returns all trades stored there.
 
     ``files`` (default: the latest delivery of every file date) are the files
-    to load.  A file holds rows of two UTC dates (the evening session belongs
-    to the next day's file), so each UTC date it touches is rebuilt whole:
-    from every latest file dated the day before, the day itself and the day
-    after.  Rows of files that the catalog no longer lists are kept, and all other
-    dates stay as they are.  Invalid rows go to
-    ``<store_root>/_quarantine/trades`` with the reason, by file date.
+    on offer.  Only those newer than the stored delivery of their date are
+    loaded, and each replaces that delivery whole, also where it lacks an
+    instrument, a session or all rows.  Other file dates stay as they are.
+    Invalid rows go to ``<store_root>/_quarantine/trades`` with the reason, by
+    file date.  Coverage is recorded last; a run with nothing new adds nothing.
     """
-    latest = trade_files(catalog)
-    has_log = partition_log(spark, store_root).where(F.col("table_name") == "trades").limit(1).count() > 0
-    if files is None and not has_log:
-        load, touched = latest, None
-    else:
-        first = canonical_trades(tape, catalog, refs, files=latest if files is None else files).select("date").distinct()
-        dates = [r.date for r in small_rows(first, MAX_TOUCHED_DATES, "touched dates")]
-        if not dates:
-            return read_store_table(spark, store_root, "trades").limit(0)
-        near = sorted({d + dt.timedelta(days=k) for d in dates for k in (-1, 0, 1)})
-        load = latest.where(F.col("file_date").isin(*near))
-        touched = dates
-    rows = canonical_trades(tape, catalog, refs, files=load, keep_source=True)
-    path = table_path(store_root, "trades")
-    if touched is not None:
-        rows = rows.where(F.col("date").isin(*touched))
-    if touched is not None and has_log:
-        # A touched date may hold rows of files that are no longer listed; they are written again with it.
-        listed = catalog.select(F.col("file_path").alias("source_file"))
-        kept = spark.read.parquet(path).where(F.col("date").isin(*touched)).join(listed, "source_file", "left_anti")
-        rows = rows.unionByName(stored_copy(kept.select(*rows.columns), "kept_trades"))
-    write_partitioned(rows, path, ["ts_event", "sequence"], one_file_per_partition=False)
-    (
-        rejected_trades(tape, catalog, refs, files=load)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_date")
-        .parquet(table_path(store_root, "_quarantine/trades"))
-    )
-    stored = spark.read.parquet(path)
-    written = stored if touched is None else stored.where(F.col("date").isin(*touched))
-    record_partitions(spark, store_root, "trades", written, "ts_event", spec)
-    append_manifest(spark, store_root, "trades", coverage_records(spark, store_root, "trades", spec))
-    return written.select(*TRADE_OUTPUT)
+    version = spec_hash(*spec.fields, spec.version)
+    offered = trade_files(catalog) if files is None else files
+    todo = stored_copy(files_to_load(spark, store_root, offered, version), "trade_files")
+    if not todo.isEmpty():
+        load = f"{datetime.now(timezone.utc):b%Y%m%d%H%M%S%f}"
+        rows = canonical_trades(tape, catalog, refs, files=todo, keep_source=True).drop("file_date")
+        (
+            rejected_trades(tape, catalog, refs, files=todo)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_date")
+            .parquet(table_path(store_root, "_quarantine/trades"))
+        )
+        write_load(spark, store_root, load, rows, todo.withColumnRenamed("file_path", "source_file"), version)
+    if refresh_partition_log(spark, store_root, spec):
+        append_manifest(spark, store_root, "trades", coverage_records(spark, store_root, "trades", spec))
+    return read_trades(spark, store_root).select(*TRADE_OUTPUT)
 
 
 def build_partitions(

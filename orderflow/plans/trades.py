@@ -11,6 +11,7 @@ from orderflow.operators.sessions import tag_trade_sessions
 from orderflow.plans.inputs import Inputs
 from orderflow.plans.jobs import build_partitions, ingest_trades
 from orderflow.session import fresh_dir
+from orderflow.sources.catalog import raw_file_catalog
 from orderflow.sources.store import TableSpec
 
 # Version tag of the one-minute trade metric tables.
@@ -30,6 +31,14 @@ def trades_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_trades(inp.spark, inp.tape, inp.catalog, inp.refs, store)
 
 
+def trades_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the tape, then the late and repeated deliveries into the same store; returns all trades stored after both."""
+    inp = Inputs(spark, tables_dir)
+    store = fresh_dir(spark, "trades_incremental")
+    ingest_trades(inp.spark, inp.tape, inp.catalog, inp.refs, store)
+    return ingest_trades(inp.spark, inp.table("late_trades"), raw_file_catalog(inp.table("late_files")), inp.refs, store)
+
+
 def trade_session_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid trade with its UTC trade date and regular-hours flag (before the session split)."""
     inp = Inputs(spark, tables_dir)

@@ -22,6 +22,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderflow.session import materialize
+
 K = ("instrument_id", "session", "date")
 
 PARTITION_LOG_SCHEMA = T.StructType(
@@ -163,13 +165,14 @@ def write_partitioned(
     )
 
 
-def read_store_table(spark: SparkSession, root: str, table: str, schema: T.StructType | None = None):
-    """A stored table, or an empty frame of ``schema`` when nothing was written yet."""
+def read_store_table(spark: SparkSession, root: str, table: str, schema: T.StructType | str | None = None):
+    """A stored table, or an empty frame of ``schema`` when nothing was written yet; a table that can't be read is an error."""
     path = table_path(root, table)
+    reader = spark.read.option("basePath", path)
     try:
-        return spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
-        if schema is None:
+        return (reader if schema is None else reader.schema(schema)).parquet(path)
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
@@ -203,18 +206,23 @@ def partition_log(spark: SparkSession, root: str) -> DataFrame:
     return read_store_table(spark, root, "_log/partitions", PARTITION_LOG_SCHEMA)
 
 
+def latest_partition_log(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The last log entry of each partition of ``table``, with its ``date``."""
+    log = partition_log(spark, root).where(F.col("table_name") == table).withColumnRenamed("part_date", "date")
+    latest = Window.partitionBy(*K).orderBy(F.desc("written_at"))
+    return log.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r")
+
+
 def stored_partitions(spark: SparkSession, root: str, table: str, spec: TableSpec | None = None):
     """Distinct (instrument_id, session, date) already written for ``table``.
 
     The latest log entry of each partition decides; with ``spec`` a partition
     built under another spec hash does not count as stored, so it is rebuilt.
     """
-    log = partition_log(spark, root).where(F.col("table_name") == table)
-    latest = Window.partitionBy("instrument_id", "session", "part_date").orderBy(F.desc("written_at"))
-    log = log.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
+    log = latest_partition_log(spark, root, table)
     if spec is not None:
         log = log.where(F.col("spec_hash") == spec.hash(F.col("instrument_id"), F.col("session")))
-    return log.select("instrument_id", "session", F.col("part_date").alias("date"))
+    return log.select(*K)
 
 
 def record_partitions(
@@ -233,7 +241,6 @@ def record_partitions(
     table.  ``attempted`` partitions without rows are logged with 0 rows, so
     an empty day is not rebuilt on every run.
     """
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
     stats = written.groupBy(*K).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min(time_col).alias("first_ts"),
@@ -249,6 +256,15 @@ def record_partitions(
                 F.lit(None).cast("timestamp").alias("last_ts"),
             )
         )
+    append_partition_log(spark, root, table, stats, spec)
+
+
+def append_partition_log(spark: SparkSession, root: str, table: str, stats: DataFrame, spec: TableSpec) -> bool:
+    """Appends ``stats`` (partition, rows, first_ts, last_ts) to the partitions log; tells whether there were any."""
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    stats = materialize(stats)
+    if stats.isEmpty():
+        return False
     out = stats.select(
         F.lit(table).alias("table_name"),
         "instrument_id",
@@ -261,6 +277,7 @@ def record_partitions(
         "last_ts",
     )
     out.coalesce(1).write.mode("append").parquet(table_path(root, "_log/partitions"))
+    return True
 
 
 def table_coverage(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -269,9 +286,7 @@ def table_coverage(spark: SparkSession, root: str, table: str) -> DataFrame:
     Uses the latest entry of each partition, so replaced partitions count
     once and the stored data itself is not rescanned.
     """
-    log = partition_log(spark, root).where(F.col("table_name") == table)
-    latest = Window.partitionBy("instrument_id", "session", "part_date").orderBy(F.desc("written_at"))
-    log = log.withColumn("_r", F.row_number().over(latest)).where((F.col("_r") == 1) & (F.col("rows") > 0))
+    log = latest_partition_log(spark, root, table).where(F.col("rows") > 0)
     return log.groupBy("instrument_id", "session").agg(
         F.min("first_ts").alias("coverage_start"),
         F.max("last_ts").alias("coverage_end"),

@@ -5,10 +5,14 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from orderflow.operators.canonical import canonical_trades
 from orderflow.operators.resample import candles_with_delta
+from orderflow.plans.inputs import Inputs
 from orderflow.plans.jobs import build_partitions, ingest_trades
+from orderflow.plans.trades import trades_incremental_ingest
 from orderflow.sources.catalog import raw_file_catalog
-from orderflow.sources.store import TableSpec, partition_log
+from orderflow.sources.store import TableSpec, partition_log, table_coverage
+from tests.compare import Result, assert_same_rows
 from tests.small_tables import FILES_SCHEMA, REFS_SCHEMA, TAPE_SCHEMA, es_refs, trade_file, ts
 
 LISTED = dt.datetime(2024, 1, 9)
@@ -32,6 +36,35 @@ def test_default_ingest_keeps_dates_that_are_no_longer_listed(spark):
     assert [(r.part_date.day, r["rows"]) for r in logged.limit(2).collect()] == [(2, 2), (3, 1)]
 
 
+def test_newer_delivery_replaces_the_older_one_whole(spark):
+    """The second delivery of 01-03 lacks NQ, the third is older than the second, and the last has no rows at all."""
+    store = tempfile.mkdtemp(prefix="orderflow-store-")
+    refs = spark.createDataFrame([*es_refs(), ("NQ", "NQ", 0.25, "America/New_York", "09:30", "16:00", None, 50, 100)], REFS_SCHEMA)
+
+    def load(name, hour, prints):
+        rows = [(i, ts(t), ts(t), symbol, 4800.0, 1, "A", 0, trade_file(name)) for i, t, symbol in prints]
+        catalog = raw_file_catalog(spark.createDataFrame([(trade_file(name), "trades", 10, LISTED.replace(hour=hour))], FILES_SCHEMA))
+        stored = ingest_trades(spark, spark.createDataFrame(rows, TAPE_SCHEMA), catalog, refs, store)
+        covered = table_coverage(spark, store, "trades").where("session = 'FULL'").collect()
+        return sorted(r.sequence for r in stored.where("session = 'FULL'").collect()), {r.instrument_id: r.row_count for r in covered}
+
+    assert load("20240102", 1, [(1, "2024-01-02 20:00:00", "ESH4")]) == ([1], {"ES": 1})
+    first = [(2, "2024-01-02 23:30:00", "NQH4"), (3, "2024-01-03 15:00:00", "ESH4"), (4, "2024-01-03 15:00:00", "NQH4")]
+    assert load("20240103", 1, first) == ([1, 2, 3, 4], {"ES": 2, "NQ": 2})
+    assert load("20240103.r2", 3, [(5, "2024-01-03 15:00:00", "ESH4")]) == ([1, 5], {"ES": 2})
+    n_logged = partition_log(spark, store).count()
+    assert load("20240103.r1", 2, first) == ([1, 5], {"ES": 2})
+    assert partition_log(spark, store).count() == n_logged
+    assert load("20240103.r4", 4, []) == ([1], {"ES": 1})
+
+
+def test_late_deliveries_equal_one_ingest_of_everything(spark, sf001):
+    inp = Inputs(spark, sf001)
+    listing = inp.listing.unionByName(inp.table("late_files"))
+    expected = canonical_trades(inp.tape.unionByName(inp.table("late_trades")), raw_file_catalog(listing), inp.refs)
+    assert_same_rows(trades_incremental_ingest(spark, sf001), Result(expected.columns, expected.collect()))
+
+
 def test_forced_build_touches_only_its_own_partitions(spark):
     store = tempfile.mkdtemp(prefix="orderflow-store-")
     source = spark.createDataFrame(
