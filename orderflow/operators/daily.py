@@ -61,6 +61,17 @@ def check_layouts(layouts: DataFrame) -> None:
         raise ValueError(f"unsupported column count in sheets: {listing}")
 
 
+def rejected_sheets(cells: DataFrame) -> DataFrame:
+    """Sheets that can't be loaded, with the ``reason``: an unsupported number of data columns, or no dated value."""
+    layouts = sheet_layouts(cells)
+    values = F.slice(F.array(*[clean_number(F.col(c)) for c in CELL_COLUMNS]), F.lit(1), F.col("n_cols"))
+    dated = cells.where((F.col("row_no") > 0) & parse_daily_date(F.col("c0")).isNotNull()).join(layouts, "sheet_name")
+    filled = dated.where(F.exists(values, lambda v: v.isNotNull())).select("sheet_name", F.lit(True).alias("filled")).distinct()
+    reason = F.when(~F.col("n_cols").isin(*SHEET_FIELDS), F.concat(F.col("n_cols").cast("string"), F.lit(" data columns")))
+    reason = reason.when(F.col("filled").isNull(), "no dated values")
+    return layouts.join(filled, "sheet_name", "left").select("sheet_name", reason.alias("reason")).where("reason IS NOT NULL")
+
+
 def sheets_to_long(
     cells: DataFrame,
     prefix_mode: str = "sheet_name",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.operators.accuracy import delta_accuracy
 from orderflow.operators.align import asof_daily
 from orderflow.operators.bars import bars_1m
 from orderflow.operators.blend import blend_metrics
@@ -72,6 +73,12 @@ def blend_cvd(spark: SparkSession, tables_dir: str, mode: str = "real_then_proxy
     return blend_metrics(minute_cvd(inp), proxy, mode)
 
 
+def proxy_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agreement of the delta estimated from bars with the delta from trades, per instrument and session."""
+    inp = Inputs(spark, tables_dir)
+    return delta_accuracy(minute_cvd(inp), cvd_proxy_1m(canonical_bars(inp.second_bars, inp.catalog, inp.refs)))
+
+
 def candles_with_delta(spark: SparkSession, tables_dir: str, interval_minutes: int = 5) -> DataFrame:
     """N-minute candles with the same window's trade delta, for chart overlays."""
     inp = Inputs(spark, tables_dir)

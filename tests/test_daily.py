@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.operators.daily import daily_ohlc, daily_unpivot, missing_series, require_series, sheets_to_long
+from orderflow.operators.daily import daily_ohlc, daily_unpivot, missing_series, rejected_sheets, require_series, sheets_to_long
 from tests.small_tables import SHEET_SCHEMA
 
 # Sheet IDX: a header, a DATES marker, three dated rows (one empty) and a junk date.
@@ -79,3 +79,12 @@ def test_daily_ohlc_last_is_close(spark):
     mapping = spark.createDataFrame([("VX", "VIX"), ("ES", "SPX"), ("NQ", None)], "instrument_id string, daily_prefix string")
     got = {r.instrument_id: (r.open, r.close, r.volume) for r in daily_ohlc(long, mapping).collect()}
     assert got == {"VX": (None, 13.0, None), "ES": (1.0, 2.0, None)}
+
+
+def test_rejected_sheets_and_their_reasons(spark):
+    rows = IDX + [
+        ("TWO", 0, "Dates", "a", "b", None, None, None), ("TWO", 1, "2024-01-02", "1", "2", None, None, None),
+        ("BARE", 0, "Dates", "a", None, None, None, None), ("BARE", 1, "2024-01-02", "#N/A", "7", None, None, None),
+    ]
+    found = rejected_sheets(spark.createDataFrame(rows, SHEET_SCHEMA)).collect()
+    assert {r.sheet_name: r.reason for r in found} == {"TWO": "2 data columns", "BARE": "no dated values"}
