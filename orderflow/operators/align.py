@@ -6,37 +6,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.sessions import local_date
+from orderflow.sources.tables import bounded_broadcast
+
+#: Longer calendars are joined by shuffle; this many days are 270 years.
+_MAX_BROADCAST_DAYS = 100_000
 
-def asof_daily(bars: DataFrame, series: DataFrame, lag_days: int = 1, tz: str = "America/New_York") -> DataFrame:
-    """Each bar gets the latest daily value already known at its bar_time.
 
-    A value dated d is known from 00:00 local time (``tz``) on d + lag_days,
-    so a bar may use dates d <= local_date(bar_time) - lag_days.  The as-of
-    match runs on distinct bar days, not on bars: bar days and series dates
-    are merged in date order and the last known date is carried forward; the
-    result (one row per bar day) is then joined back to the bars.
+def asof_daily(bars: DataFrame, series: DataFrame, lag_days: int = 1, tz: str = "America/New_York") -> DataFrame:
+    """Each bar gets the latest daily value already known at its bar_time, as daily_date and daily_value.
 
-    ``series`` has (date, value) of one series; when a date repeats, its
-    largest value is used.
+    A value dated d is known from 00:00 local time (``tz``) on d + lag_days.
+    ``series`` has (series_id, date, value) of one series; when a date repeats,
+    its largest value is used.  The series is spread to one row per calendar
+    day, which the bars look up by their local date; a bar after the last of
+    these days takes that day's value.
     """
     if lag_days < 0:
         raise ValueError("lag_days must not be negative")
-    keyed = bars.withColumn("_asof", F.date_sub(local_date(F.col("bar_time"), tz), lag_days))
-    days = keyed.select(F.col("_asof").alias("key")).distinct().select(
-        "key", F.lit(1).alias("_kind"), F.lit(None).cast("date").alias("d"), F.lit(None).cast("double").alias("v")
-    )
-    values = series.groupBy("date").agg(F.max("value").alias("v")).select(
-        F.col("date").alias("key"), F.lit(0).alias("_kind"), F.col("date").alias("d"), "v"
-    )
-    # Series dates sort before bar days on the same key: a value dated d serves key d.
-    # One ordered pass over days and series dates (calendar-sized, not bar-sized).
-    upto = Window.orderBy("key", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = days.unionByName(values).select(
-        "key",
-        "_kind",
-        F.last("d", ignorenulls=True).over(upto).alias("daily_date"),
-    )
-    known = merged.where(F.col("_kind") == 1).select(F.col("key").alias("_asof"), "daily_date")
-    known = known.join(values.select(F.col("d").alias("daily_date"), F.col("v").alias("daily_value")), "daily_date", "left")
-    # One row per bar day: adaptive execution broadcasts it once its size is measured.
-    return keyed.join(known, "_asof", "left").drop("_asof")
+    values = series.where(F.col("date").isNotNull()).groupBy("series_id", "date").agg(F.max("value").alias("daily_value"))
+    following = F.lead("date").over(Window.partitionBy("series_id").orderBy("date"))
+    spans = values.withColumn("until", F.coalesce(F.date_sub(following, 1), F.col("date")))
+    days = spans.select(F.explode(F.sequence("date", "until")).alias("_day"), F.col("date").alias("daily_date"), "daily_value")
+    last_day = values.agg(F.max("date")).scalar()
+    day = F.date_sub(local_date(F.col("bar_time"), tz), lag_days)
+    keyed = bars.withColumn("_day", F.when(day > last_day, last_day).otherwise(day))
+    return keyed.join(bounded_broadcast(days, _MAX_BROADCAST_DAYS), "_day", "left").drop("_day")

@@ -92,5 +92,5 @@ def asof_daily_bars(spark: SparkSession, tables_dir: str, instrument_id: str = "
     """One-minute bars of an instrument with the latest daily value known at each bar."""
     inp = Inputs(spark, tables_dir)
     bars = minute_bars(inp).where(F.col("instrument_id") == instrument_id)
-    series = sheets_long(inp).where(F.col("series_id") == series_id).select("date", "value")
+    series = sheets_long(inp).where(F.col("series_id") == series_id).select("series_id", "date", "value")
     return asof_daily(bars, series, lag_days)
