@@ -79,7 +79,7 @@ def ingest_trades(
             .partitionBy("file_date")
             .parquet(table_path(store_root, "_quarantine/trades"))
         )
-        write_load(spark, store_root, load, rows, todo.withColumnRenamed("file_path", "source_file"), version)
+        write_load(spark, store_root, load, rows, todo.withColumnRenamed("file_path", "source_file"), version, new=True)
     if refresh_partition_log(spark, store_root, spec):
         append_manifest(spark, store_root, "trades", coverage_records(spark, store_root, "trades", spec))
     return read_trades(spark, store_root).select(*TRADE_OUTPUT)

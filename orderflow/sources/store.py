@@ -131,12 +131,18 @@ def writer_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
     sort_cols,
     partition_cols=K,
     one_file_per_partition: bool = True,
+    new_partitions: bool = False,
 ) -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_cols``, replacing only those partitions.
 
@@ -149,6 +155,10 @@ def write_partitioned(
     a partition past the advisory size (a heavy day) over several tasks and
     files and merging small ones.  Unlike range partitioning, this needs no
     sampling pass, which would compute the whole input a second time.
+
+    Replacing partitions costs a few file operations for each, one after the
+    other on the driver.  They are spared when the table does not exist yet,
+    or when the caller knows that it has none of these ``new_partitions``.
     """
     parts = [F.col(c) for c in partition_cols]
     if one_file_per_partition:
@@ -157,7 +167,7 @@ def write_partitioned(
         laid_out = df.hint("rebalance", *partition_cols)
     (
         laid_out.sortWithinPartitions(*partition_cols, *sort_cols)
-        .write.mode("overwrite")
+        .write.mode("append" if new_partitions or not _exists(df.sparkSession, path) else "overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy(*partition_cols)
