@@ -45,7 +45,8 @@ def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         edge = np.flatnonzero(np.diff(np.concatenate(([True], gap, [True])).view(np.int8)))
         starts, ends = edge[::2], edge[1::2]
         if len(starts):
-            place = np.arange(len(piece)) - np.repeat(np.concatenate(([0], starts[1:])), np.diff(np.concatenate((starts[:1] * 0, starts[1:], [len(piece)]))))
+            # Each byte's place in its word, so a word's hash does not depend on the white space before it.
+            place = np.arange(len(piece)) - np.repeat(np.concatenate(([0], starts)), np.diff(np.concatenate(([0], starts, [len(piece)]))))
             value = _BYTE_VALUE[piece] * _POWERS[place & 4095]
             value[gap] = 0
             sums = np.add.reduceat(value, starts)
