@@ -13,13 +13,13 @@ from pyspark.sql import types as T
 GROUP_BYTES = 8 << 20
 
 
-def text_groups(texts: list[bytes | None]) -> Iterator[list[bytes | None]]:
-    """``texts`` in order, in groups of about GROUP_BYTES with at least one text each."""
+def text_groups(texts: list[bytes | None], group_bytes: int = GROUP_BYTES) -> Iterator[list[bytes | None]]:
+    """``texts`` in order, in groups of about ``group_bytes`` with at least one text each."""
     group, size = [], 0
     for text in texts:
         group.append(text)
         size += len(text or b"")
-        if size >= GROUP_BYTES:
+        if size >= group_bytes:
             yield group
             group, size = [], 0
     if group:
