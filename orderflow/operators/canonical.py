@@ -155,8 +155,10 @@ def canonical_bars(
     only_session: str | None = None,
     check_nonempty: bool = True,
     sessions: bool = True,
+    files: DataFrame | None = None,
+    keep_source: bool = False,
 ) -> DataFrame:
-    """One-second bars of all dated files, tagged with instrument, local date and session.
+    """One-second bars of ``files`` (default: all dated ones), tagged with instrument, local date and session.
 
     ``date`` is the local date in the instrument's zone and regular hours come
     from its settings.  Symbols matching no root are dropped.  When the
@@ -164,12 +166,15 @@ def canonical_bars(
     rows before the session split (with ``is_rth``).
     """
     require_columns(bars, BAR_COLUMNS, "ohlcv_1s")
-    rows = rows_of_files(bars, bar_files(catalog)).where(symbol_filter(include_regex, exclude_regex))
+    chosen = bar_files(catalog) if files is None else files
+    rows = rows_of_files(bars, chosen).where(symbol_filter(include_regex, exclude_regex))
+    extra = ["source_file"] if keep_source else []
     typed = rows.select(
         F.col("ts_event").cast("timestamp").alias("ts_event"),
         F.col("symbol").cast("string").alias("symbol"),
         *[F.col(c).cast("double").alias(c) for c in ("open", "high", "low", "close")],
         F.col("volume").cast("long").alias("volume"),
+        *extra,
     )
     # Regular hours become seconds on the settings side (one row per instrument), not per bar.
     refs = refs.withColumns(
@@ -183,4 +188,4 @@ def canonical_bars(
     if not sessions:
         return tagged.select("instrument_id", "ts_event", "symbol", "open", "high", "low", "close", "volume",
                              "date", "is_rth")
-    return split_sessions(tagged, only_session).select(*BAR_OUTPUT)
+    return split_sessions(tagged, only_session).select(*BAR_OUTPUT, *extra)

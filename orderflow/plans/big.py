@@ -20,14 +20,16 @@ from orderflow.operators.canonical import canonical_bars, canonical_trades
 from orderflow.operators.flow import trade_events
 from orderflow.operators.proxy import proxy_events
 from orderflow.operators.resample import big_trade_bubbles as bubbles_of
+from orderflow.operators.size_history import daily_percentiles, size_histogram
 from orderflow.operators.thresholds import lookback, percentile_cutoff as pct_cutoff, zscore_cutoff as z_cutoff
 from orderflow.plans.bars import store_bars
 from orderflow.plans.inputs import Inputs
 from orderflow.plans.jobs import ingest_trades
-from orderflow.session import fresh_dir
-from orderflow.sources.store import scan_partitions
+from orderflow.plans.refresh import PROXY_SIZES, TRADE_SIZES, DerivedTable, read_minutes, stale_partitions
+from orderflow.session import fresh_dir, stored_copy
+from orderflow.sources.loads import read_rows
+from orderflow.sources.store import scan_partitions, write_partitioned
 from orderflow.sources.tables import bounded_broadcast, small_rows
-from orderflow.sources.trade_store import read_trades
 
 # Instrument settings above this many rows are joined by shuffle.
 MAX_BROADCAST_INSTRUMENTS = 100_000
@@ -51,19 +53,6 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
-# Stored one-second bars, as the ingest writes them.
-STORED_BARS_SCHEMA = T.StructType(
-    [
-        T.StructField("instrument_id", T.StringType()),
-        T.StructField("session", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("ts_event", T.TimestampType()),
-        T.StructField("symbol", T.StringType()),
-        *[T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close")],
-        T.StructField("volume", T.LongType()),
-    ]
-)
-
 
 def _settings(inp: Inputs, instrument_id: str):
     rows = small_rows(inp.refs.where(F.col("instrument_id") == instrument_id), 1, "instrument settings")
@@ -108,6 +97,17 @@ def estimated_events(inp: Inputs, instrument_id: str | None, session: str | None
     return proxy_events(canon)
 
 
+def _stored_big(spark, root: str, sizes: DerivedTable, events_of, instrument_id: str, session: str, start: dt.date, end: dt.date,
+                threshold: Threshold) -> DataFrame:
+    """Large events from stored rows.  Where the size histograms are up to date, the lookback comes from them and its rows aren't read."""
+    first, history = _first_read_date(start, threshold), None
+    if threshold.method != "fixed_count" and stale_partitions(spark, root, sizes).isEmpty():
+        history = scan_partitions(read_minutes(spark, root, sizes), instrument_id, session, first, end)
+        first = max(first, start - dt.timedelta(days=1))  # a New York day reaches into the next UTC day
+    rows = scan_partitions(read_rows(spark, root, sizes.source), instrument_id, session, first, end)
+    return select_big(events_of(rows), start, end, threshold, history=history)
+
+
 def find_big_trades(
     inp: Inputs,
     instrument_id: str = INSTRUMENT,
@@ -140,23 +140,19 @@ def find_big_trades(
     if need_real:
         if real.method == "fixed_count" and real.min_size is None:
             real = Threshold("fixed_count", min_size=int(ref["min_size_real"]))
-        first = _first_read_date(start, real)
         if store_root is None:
-            events = real_events(inp, instrument_id, session, first, end, ref["symbol_root"])
+            events = real_events(inp, instrument_id, session, _first_read_date(start, real), end, ref["symbol_root"])
+            real_big = select_big(events, start, end, real)
         else:
-            wanted = (F.col("instrument_id") == instrument_id) & (F.col("session") == session) & F.col("date").between(first, end)
-            events = trade_events(read_trades(inp.spark, store_root).where(wanted))
-        real_big = select_big(events, start, end, real)
+            real_big = _stored_big(inp.spark, store_root, TRADE_SIZES, trade_events, instrument_id, session, start, end, real)
     if need_proxy:
         if proxy.method == "fixed_count" and proxy.min_size is None:
             proxy = Threshold("fixed_count", min_size=int(ref["min_size_proxy"]))
-        first = _first_read_date(start, proxy)
         if store_root is None:
-            events = estimated_events(inp, instrument_id, session, first, end, ref["symbol_root"])
+            events = estimated_events(inp, instrument_id, session, _first_read_date(start, proxy), end, ref["symbol_root"])
+            proxy_big = select_big(events, start, end, proxy)
         else:
-            events = proxy_events(scan_partitions(inp.spark, store_root, "ohlcv_1s", instrument_id, session, first,
-                                                  end, STORED_BARS_SCHEMA))
-        proxy_big = select_big(events, start, end, proxy)
+            proxy_big = _stored_big(inp.spark, store_root, PROXY_SIZES, proxy_events, instrument_id, session, start, end, proxy)
     out = blend_events(real_big, proxy_big, source_mode)
     if out is None:
         return inp.spark.createDataFrame([], EVENT_SCHEMA)
@@ -248,6 +244,31 @@ def zscore_cutoff(spark, tables_dir: str, start_date=START, window_days: int = W
     return z_cutoff(_lookback_events(inp, dt.date.fromisoformat(str(start_date)), window_days), z)
 
 
+def _above_own_lookback(events: DataFrame, source: str, window_days: int, pct: float) -> DataFrame:
+    """Events at or above the cutoff that their own UTC day's lookback gives for their instrument and session."""
+    cutoffs = daily_percentiles(stored_copy(size_histogram(events), "size_history"), window_days, pct)
+    day = F.to_date("ts_event")
+    in_day = events.where(F.col("ts_event") <= F.timestamp_seconds(F.unix_timestamp(day) + 86_399)).withColumn("day", day)
+    kept = in_day.join(cutoffs, ["instrument_id", "session", "day"]).where(F.col("size") >= F.col("cutoff"))
+    return kept.select("instrument_id", "session", F.col("day").alias("date"), F.lit(source).alias("source"), "cutoff", *EVENT_COLUMNS)
+
+
+def big_trade_history(spark, tables_dir: str, window_days: int = WINDOW_DAYS, pct: float = PCT) -> DataFrame:
+    """The large prints of every instrument, session and UTC day, each day measured against the days before it.
+
+    Events from trades; where an instrument and session have no large trade on a day, events estimated from bars.  Later data never changes an
+    earlier day.  The events are written by instrument, session and date and returned as stored.
+    """
+    inp = Inputs(spark, tables_dir)
+    real = stored_copy(_above_own_lookback(real_events(inp, None, None, None, None), "real", window_days, pct), "large_trades")
+    proxy = _above_own_lookback(estimated_events(inp, None, None, None, None), "proxy", window_days, pct)
+    days = ["instrument_id", "session", "date"]
+    out = real.unionByName(proxy.join(real.select(*days).distinct(), days, "left_anti"))
+    path = fresh_dir(spark, "big_trade_history")
+    write_partitioned(out, path, ["ts_event", "symbol"])
+    return inp.spark.read.schema(out.schema).parquet(path).select(*out.columns)
+
+
 def uncovered_proxy_events(spark, tables_dir: str, start_date=START, end_date=END) -> DataFrame:
     """Proxy big prints on UTC days without a real big print, for every instrument and session."""
     inp = Inputs(spark, tables_dir)

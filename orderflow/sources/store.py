@@ -3,8 +3,8 @@
 Layout under one store root::
 
     <root>/<table>/instrument_id=../session=../date=../part-*.parquet
-    <root>/_log/partitions      one row per written partition and run
-    <root>/_log/coverage        coverage records (the manifest), append only
+    <root>/_log/partitions/..   one row per written partition and run
+    <root>/_log/coverage/..     coverage records (the manifest), append only
 
 Plain Parquet has no transactions, so data is always written first and the
 logs last; a failed run leaves at worst data without its log entry, which the
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.session import materialize
+from orderflow.sources.logs import append_log, read_log, run_name, shorten_log
 
 K = ("instrument_id", "session", "date")
 
@@ -131,7 +132,7 @@ def writer_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     return folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder)
 
@@ -167,7 +168,7 @@ def write_partitioned(
         laid_out = df.hint("rebalance", *partition_cols)
     (
         laid_out.sortWithinPartitions(*partition_cols, *sort_cols)
-        .write.mode("append" if new_partitions or not _exists(df.sparkSession, path) else "overwrite")
+        .write.mode("append" if new_partitions or not path_exists(df.sparkSession, path) else "overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy(*partition_cols)
@@ -187,25 +188,9 @@ def read_store_table(spark: SparkSession, root: str, table: str, schema: T.Struc
         return spark.createDataFrame([], schema)
 
 
-def scan_partitions(
-    spark: SparkSession,
-    root: str,
-    table: str,
-    instrument_id: str,
-    session: str,
-    start_date,
-    end_date,
-    schema: T.StructType,
-) -> DataFrame:
-    """One instrument and session over an inclusive date range; pruned on the partition columns.
-
-    Absent data gives an empty result of ``schema``.  Columns are cast to
-    ``schema``, since partition values are typed by inference when read (an
-    instrument id of digits would otherwise come back as a number).
-    """
-    df = read_store_table(spark, root, table, schema)
-    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return df.where(
+def scan_partitions(rows: DataFrame, instrument_id: str, session: str, start_date, end_date) -> DataFrame:
+    """Stored ``rows`` of one instrument and session over an inclusive date range; pruned on the partition columns."""
+    return rows.where(
         (F.col("instrument_id") == instrument_id)
         & (F.col("session") == session)
         & F.col("date").between(F.lit(start_date).cast("date"), F.lit(end_date).cast("date"))
@@ -213,13 +198,18 @@ def scan_partitions(
 
 
 def partition_log(spark: SparkSession, root: str) -> DataFrame:
-    return read_store_table(spark, root, "_log/partitions", PARTITION_LOG_SCHEMA)
+    """Entries of written partitions, of each at least the last one."""
+    return read_log(spark, root, "partitions", PARTITION_LOG_SCHEMA)
 
 
 def latest_partition_log(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The last log entry of each partition of ``table``, with its ``date``."""
-    log = partition_log(spark, root).where(F.col("table_name") == table).withColumnRenamed("part_date", "date")
-    latest = Window.partitionBy(*K).orderBy(F.desc("written_at"))
+    log = partition_log(spark, root).where(F.col("table_name") == table)
+    return _latest_entries(log).withColumnRenamed("part_date", "date")
+
+
+def _latest_entries(log: DataFrame) -> DataFrame:
+    latest = Window.partitionBy("table_name", "instrument_id", "session", "part_date").orderBy(F.desc("written_at"))
     return log.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r")
 
 
@@ -286,7 +276,8 @@ def append_partition_log(spark: SparkSession, root: str, table: str, stats: Data
         "first_ts",
         "last_ts",
     )
-    out.coalesce(1).write.mode("append").parquet(table_path(root, "_log/partitions"))
+    append_log(root, "partitions", run_name(), out)
+    shorten_log(spark, root, "partitions", PARTITION_LOG_SCHEMA, _latest_entries)
     return True
 
 
@@ -346,10 +337,11 @@ def append_manifest(spark: SparkSession, root: str, table: str, records: DataFra
         stamp.alias("created_at"),
         "spec_json",
     )
-    out.coalesce(1).write.mode("append").parquet(table_path(root, "_log/coverage"))
+    append_log(root, "coverage", run_name(), out)
+    shorten_log(spark, root, "coverage", COVERAGE_SCHEMA, lambda records: records)
     return manifest(spark, root).where((F.col("table_name") == table) & (F.col("created_at") == stamp))
 
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
     """All coverage records ever appended to this store."""
-    return read_store_table(spark, root, "_log/coverage", COVERAGE_SCHEMA)
+    return read_log(spark, root, "coverage", COVERAGE_SCHEMA)

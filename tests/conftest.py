@@ -39,3 +39,14 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def one_instrument(spark, sf001):
+    """The tables with the settings of one instrument and the files of one month only, so that stores have few partitions."""
+    folder = tempfile.mkdtemp(prefix="orderflow-one-")
+    for name in ("tape_trades", "second_bars"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    for name, kept in (("instrument_refs", "instrument_id = 'ES'"), ("raw_files", "file_path rlike '2024-?03-?[0-9]{2}'")):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).where(kept).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
