@@ -22,16 +22,14 @@ def last_present(value: str, order: str) -> Column:
     return F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
 
 
-def first_present_tied(value: str, order: str) -> Column:
-    """As ``first_present``, and among rows tied on ``order`` the smallest value."""
-    v = F.col(value)
-    return F.min_by(v, F.when(v.isNotNull(), F.struct(F.col(order), v)))
+def _place(value: str, second: Column) -> Column:
+    """Order of a price within its minute, by second and then by price, as one whole number; NULL for a NULL price.
 
-
-def last_present_tied(value: str, order: str) -> Column:
-    """As ``last_present``, and among rows tied on ``order`` the largest value."""
-    v = F.col(value)
-    return F.max_by(v, F.when(v.isNotNull(), F.struct(F.col(order), v)))
+    A number, unlike a struct, lets Spark aggregate by hash without sorting.  Prices keep their order to a billionth below 67 million.
+    """
+    most = float(1 << 56)
+    scaled = F.greatest(F.lit(-most), F.least(F.round(F.col(value) * F.lit(float(1 << 30))), F.lit(most - 8)))
+    return F.when(F.col(value).isNotNull(), F.shiftleft(second.cast("long"), 57) + scaled.cast("long") + F.lit(1 << 56))
 
 
 def bars_1m(seconds: DataFrame) -> DataFrame:
@@ -43,11 +41,12 @@ def bars_1m(seconds: DataFrame) -> DataFrame:
     repeats included.  Spreads are kept; empty minutes get no row.
     """
     rows = seconds.withColumn("bar_time", F.date_trunc("minute", "ts_event"))
+    second = F.second("ts_event")
     return rows.groupBy(*K, "bar_time", "symbol").agg(
-        first_present_tied("open", "ts_event").alias("open"),
+        F.min_by("open", _place("open", second)).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        last_present_tied("close", "ts_event").alias("close"),
+        F.max_by("close", _place("close", second)).alias("close"),
         F.sum("volume").alias("volume"),
         F.count(F.lit(1)).cast("int").alias("tick_count"),
     ).select(*BAR_1M_COLUMNS)

@@ -183,3 +183,15 @@ def test_unknown_mode_and_method(inputs):
 def test_empty_result_keeps_columns(inputs):
     df = find_big_trades(inputs, "ES", "RTH", "2024-03-01", "2024-03-02")
     assert df.columns == ["ts_event", "symbol", "price", "size", "side"] and df.count() == 0
+
+
+def test_seconds_delivered_twice_tie_by_price(spark):
+    """Small ticks, negative spread prices, nulls and huge values: the smaller open of the first second and the larger close of the last count."""
+    day = ("FULL", dt.date(2024, 1, 2))
+    rows = [("6J", *day, ts(f"2024-01-02 15:00:{s:02d}"), "6JH4", o, 0.0, 0.0, c, 1) for s, o, c in
+            ((0, None, 0.5), (7, 0.0065440, 0.1), (7, 0.0065435, 0.2), (9, 0.001, 0.0065435), (59, 0.0, 0.0065440), (59, 0.0, 0.0065435))]
+    rows += [("ES", *day, ts("2024-01-02 15:00:00"), "ESH4-ESM4", price, 0.0, 0.0, price, 1) for price in (-50.25, -50.5, -3.0)]
+    rows += [("ZZ", *day, ts(f"2024-01-02 15:00:0{s}"), "ZZH4", price, 0.0, 0.0, price, 1) for s, price in ((1, 1e300), (2, -1e300), (3, None))]
+    schema = "instrument_id string, session string, date date, ts_event timestamp, symbol string, open double, high double, low double, close double, volume long"
+    found = {r.symbol: (r.open, r.close) for r in bars_1m(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {"6JH4": (0.0065435, 0.0065440), "ESH4-ESM4": (-50.5, -3.0), "ZZH4": (1e300, -1e300)}

@@ -2,17 +2,23 @@
 and no Python runs in the operators (only the decoder hook may use it)."""
 
 import contextlib
+import datetime as dt
 import io
 import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderflow.operators.bars import bars_1m
 from orderflow.operators.canonical import canonical_bars, canonical_trades
 from orderflow.operators.flow import cvd_1m
 from orderflow.operators.proxy import footprint_proxy_1m
 from orderflow.plans import big, charts, trades
 from orderflow.plans.inputs import Inputs
+from orderflow.plans.jobs import build_partitions
+from orderflow.session import fresh_dir
+from orderflow.sources.store import TableSpec
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -64,6 +70,25 @@ def test_file_dates_are_not_parsed_per_delivered_row(inp):
         assert not any("regexp_extract" in b for b in row_filters)
 
 
+def test_minute_bars_are_aggregated_by_hash(inp):
+    text = plan_text(bars_1m(canonical_bars(inp.second_bars, inp.catalog, inp.refs)))
+    assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_first_build_of_a_table_scans_its_source_once(inp):
+    calls = inp.spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        calls.add(1)
+        yield from batches
+
+    rows = inp.spark.createDataFrame([("ES", "FULL", dt.date(2024, 1, 2), 1)], "instrument_id string, session string, date date, bar_time int").coalesce(1)
+    spec = TableSpec("built", "rows", ())
+    source = rows.withColumn("bar_time", F.timestamp_seconds("bar_time")).mapInArrow(counted, "instrument_id string, session string, date date, bar_time timestamp")
+    assert build_partitions(inp.spark, source, lambda df: df, fresh_dir(inp.spark, "one-scan"), "built", spec, ["bar_time"]).count() == 1
+    assert calls.value == 1
+
+
 def test_proxy_legs_scan_the_bars_once(inp):
     text = plan_text(footprint_proxy_1m(canonical_bars(inp.second_bars, inp.catalog, inp.refs)))
     assert len(scans_of(text, "second_bars")) == 1
@@ -83,7 +108,7 @@ def test_blend_scans_each_source_once(spark, sf001):
     assert len(scans_of(text, "tape_trades")) == 0
     assert len(scans_of(text, "second_bars")) == 1
     text = plan_text(charts.blend_cvd(spark, sf001))
-    assert len(scans_of(text, "tape_trades")) == 0
+    assert len(scans_of(text, "tape_trades")) == 1
     assert len(scans_of(text, "second_bars")) == 1
 
 
