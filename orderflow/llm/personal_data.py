@@ -7,6 +7,7 @@ to trust each labeler; and a logistic classifier, trained on the resulting proba
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from math import log, prod
 
@@ -42,6 +43,8 @@ _OTHER_CONTEXT = r"(?i)\b(?:version|isbn|issn|invoice|order|page|section|chapter
 _CANDIDATES = [f"_{k}" for k in CANDIDATE_PATTERNS]
 _CONTEXT_CHARS = 40
 _ROUNDS = 30
+_BLOCK = 64
+_SPANS = "array<struct<start:bigint,end:bigint,match:string,before:string>>"
 
 
 def _digits(match: Column) -> Column:
@@ -66,15 +69,19 @@ def _is_valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _may_hold(kind: str, text: Column) -> Column:
+    """Whether a plain search finds what every match of the kind holds."""
+    return reduce(lambda a, b: a | b, (F.contains(text, F.lit(x)) for x in _MANDATORY[kind])) if kind in _MANDATORY else text.rlike("[0-9]")
+
+
 def _with_matches(documents: DataFrame, patterns: dict[str, str], text: str = "text") -> DataFrame:
     """``documents`` with an array of (start, end, match, before) for each pattern, named ``_<its name>``; ``before`` is the text just before.
 
     Offsets are in code points, end exclusive.  Each text is searched once, and split only if something was found.
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    may_hold = lambda k: reduce(lambda a, b: a | b, (F.contains(body, F.lit(x)) for x in _MANDATORY[k])) if k in _MANDATORY else body.rlike("[0-9]")
     found = documents.withColumns({
-        f"_m_{k}": F.when(may_hold(k), F.regexp_extract_all(body, F.lit(p), F.lit(0))).otherwise(F.array().cast("array<string>")) for k, p in patterns.items()
+        f"_m_{k}": F.when(_may_hold(k, body), F.regexp_extract_all(body, F.lit(p), F.lit(0))).otherwise(F.array().cast("array<string>")) for k, p in patterns.items()
     })
     cut = found.withColumns({f"_p_{k}": F.when(F.size(f"_m_{k}") > 0, F.split(body, p, -1)) for k, p in patterns.items()})
 
@@ -87,20 +94,36 @@ def _with_matches(documents: DataFrame, patterns: dict[str, str], text: str = "t
             span = F.struct(start.alias("start"), end.alias("end"), F.get(matches, i).alias("match"), F.right(F.get(pieces, i), F.lit(_CONTEXT_CHARS)).alias("before"))
             return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-        none = F.array().cast("array<struct<start:bigint,end:bigint,match:string,before:string>>")
-        nothing = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
-        return F.when(pieces.isNotNull(), F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), nothing, step, lambda done: done["spans"])).otherwise(none)
+        def block(done: Column, first: Column) -> Column:  # appending copies an array, so arrays are kept short
+            within = F.sequence(first, F.least(first + _BLOCK, F.size(matches)) - 1)
+            spans = F.aggregate(within, F.struct(done["at"].alias("at"), none.alias("spans")), step)
+            return F.struct(spans["at"].alias("at"), F.concat(done["blocks"], F.array(spans["spans"])).alias("blocks"))
+
+        none = F.array().cast(_SPANS)
+        nothing = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{_SPANS}>").alias("blocks"))
+        firsts = F.sequence(F.lit(0), F.size(matches) - 1, F.lit(_BLOCK))
+        return F.when(pieces.isNotNull(), F.aggregate(firsts, nothing, block, lambda done: F.flatten(done["blocks"]))).otherwise(none)
 
     return cut.withColumns({f"_{k}": located(k) for k in patterns}).drop(*(f"_{x}_{k}" for k in patterns for x in "mp"))
 
 
-def _votes(c: Column) -> list[Column]:
-    """Each labeler's vote on a candidate: 1 personal, 0 not, -1 no opinion."""
+def _rewritten(documents: DataFrame, text: str, patterns: dict[str, str], new: Callable[[str, Column, Column], Column]) -> DataFrame:
+    """``documents`` with each match in column ``text`` replaced by ``new`` of its kind, itself and the text before it, one pattern after another."""
+    for k, p in patterns.items():
+        found = documents.withColumn("_m", F.when(_may_hold(k, F.col(text)), F.regexp_extract_all(F.col(text), F.lit(p), F.lit(0))))
+        found = found.withColumn("_p", F.when(F.size("_m") > 0, F.split(F.col(text), p, -1)))
+        parts = F.zip_with("_p", "_m", lambda piece, match: F.concat(piece, F.when(match.isNull(), F.lit("")).otherwise(new(k, match, piece))))
+        documents = found.withColumn(text, F.when(F.col("_p").isNotNull(), F.array_join(parts, "")).otherwise(F.col(text))).drop("_m", "_p")
+    return documents
+
+
+def _votes(c: Column, names: str) -> list[Column]:
+    """Each labeler's vote on a candidate: 1 personal, 0 not, -1 no opinion.  ``names`` lists given names, separated by spaces."""
     digits, mail = F.length(_digits(c["match"])), c["match"].rlike(r"(?i)@|[\(\[]at[\)\]]")
     return [
         F.when(mail | c["match"].rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), 1).when(c["match"].rlike(r"^[0-9]{2,4}([./-])[0-9]{2}\1[0-9]{2,4}$"), 0).otherwise(-1),
         F.when(mail | (digits == 0), -1).when(digits.between(9, 15), 1).otherwise(0),
-        F.when(c["match"].rlike(rf"(?i)[@\)\]]\x20?(?:{'|'.join(MAIL_SERVICES.split())})\b"), 1).when(c["match"].rlike(rf"\x20(?:{'|'.join(GIVEN_NAMES.split())})\b"), 1).otherwise(-1),
+        F.when(c["match"].rlike(rf"(?i)[@\)\]]\x20?(?:{'|'.join(MAIL_SERVICES.split())})\b"), 1).when(c["match"].rlike(rf"\x20(?:{'|'.join(names.split())})\b"), 1).otherwise(-1),
         F.when(c["before"].rlike(_PERSONAL_CONTEXT), 1).when(c["before"].rlike(_OTHER_CONTEXT), 0).otherwise(-1),
     ]
 
@@ -110,8 +133,8 @@ def _shape(c: Column) -> list[Column]:
     return [c["match"].contains("@").cast("int"), F.least(F.length(_digits(c["match"])), F.lit(16)), F.least(F.size(F.split(c["match"], " ")), F.lit(6))]
 
 
-def _features(c: Column) -> Column:
-    return F.array(*(F.when(v == side, 1.0).otherwise(0.0) for v in _votes(c) for side in (0, 1)), *(x.cast("double") for x in _shape(c)))
+def _features(c: Column, names: str) -> Column:
+    return F.array(*(F.when(v == side, 1.0).otherwise(0.0) for v in _votes(c, names) for side in (0, 1)), *(x.cast("double") for x in _shape(c)))
 
 
 def vote_probabilities(counts: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], float]:
@@ -136,13 +159,13 @@ def vote_probabilities(counts: dict[tuple[int, ...], int]) -> dict[tuple[int, ..
     return sure
 
 
-def train_span_classifier(documents: DataFrame) -> list[float]:
+def train_span_classifier(documents: DataFrame, names: str = GIVEN_NAMES) -> list[float]:
     """Weights, and last the bias, of the classifier for candidates, learned from the votes on all ``documents``; empty without candidates.
 
     Only counts of equal votes and shapes leave the cluster: some thousands of rows at most, whatever the number of documents.
     """
     seen = _with_matches(documents.select("text"), CANDIDATE_PATTERNS).select(F.explode(F.concat(*_CANDIDATES)).alias("c"))
-    kinds = seen.select(F.array(*_votes(F.col("c"))).alias("votes"), _features(F.col("c")).alias("features")).groupBy("votes", "features").count().collect()
+    kinds = seen.select(F.array(*_votes(F.col("c"), names)).alias("votes"), _features(F.col("c"), names).alias("features")).groupBy("votes", "features").count().collect()
     if not kinds:
         return []
     counts: dict[tuple[int, ...], int] = {}
@@ -155,40 +178,44 @@ def train_span_classifier(documents: DataFrame) -> list[float]:
     return [*map(float, fitted.coefficients), float(fitted.intercept)]
 
 
-def find_personal_data(documents: DataFrame, classifier: list[float], least: float = 0.9, text: str = "text") -> DataFrame:
+def _is_personal(classifier: list[float], least: float, names: str) -> Callable[[Column], Column]:
+    """Whether a candidate has at least the probability ``least``."""
+
+    def judge(s: Column) -> Column:
+        margin = F.aggregate(F.zip_with(_features(s, names), F.lit(classifier[:-1]), lambda x, w: x * w), F.lit(classifier[-1]), lambda total, x: total + x)
+        return margin >= log(least / (1 - least))
+
+    return judge
+
+
+def find_personal_data(documents: DataFrame, classifier: list[float], least: float = 0.9, text: str = "text", names: str = GIVEN_NAMES) -> DataFrame:
     """``documents`` with ``personal``: array of (kind, start, end), by kind in the order of BASE_PATTERNS, then start.
 
-    Candidates that the ``classifier`` gives a probability of at least ``least`` come last, as kind ``other``, unless a span of another kind
-    overlaps them.  A null or empty text has no spans.
+    Candidates in the text outside these spans that the ``classifier`` gives a probability of at least ``least`` come last, as kind ``other``.
+    A null or empty text has no spans.  A column ``personal`` of the input is replaced; names beginning with an underscore are reserved.
     """
-    found = _with_matches(documents, BASE_PATTERNS | (CANDIDATE_PATTERNS if classifier else {}), text)
+    found = _with_matches(documents, BASE_PATTERNS, text)
     of_kind = lambda kind, spans: F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     sound = lambda kind: lambda s: _is_valid(kind, s["match"])
     based = found.withColumn("personal", F.concat(*(of_kind(k, F.filter(f"_{k}", sound(k))) for k in BASE_PATTERNS))).drop(*(f"_{k}" for k in BASE_PATTERNS))
     if not classifier:
         return based
-
-    def is_personal(s: Column) -> Column:
-        features = _features(s)
-        margin = F.aggregate(F.zip_with(features, F.lit(classifier[:-1]), lambda x, w: x * w), F.lit(classifier[-1]), lambda total, x: total + x)
-        apart = ~F.exists("personal", lambda p: (p["start"] < s["end"]) & (s["start"] < p["end"]))
-        return apart & (margin >= log(least / (1 - least)))
-
-    judged = F.filter(F.array_sort(F.concat(*_CANDIDATES)), is_personal)
-    return based.withColumn("personal", F.concat("personal", of_kind("other", judged))).drop(*_CANDIDATES)
+    # Exact finds are blanked at their length first, so candidates keep their offsets and never overlap them.
+    blank = lambda kind, match, _: F.when(_is_valid(kind, match), F.repeat(F.lit("\u0001"), F.length(match))).otherwise(match)
+    held = _with_matches(_rewritten(based.withColumn("_open", F.col(f"`{text}`")), "_open", BASE_PATTERNS, blank), CANDIDATE_PATTERNS, "_open")
+    judged = F.filter(F.array_sort(F.concat(*_CANDIDATES)), _is_personal(classifier, least, names))
+    return held.withColumn("personal", F.concat("personal", of_kind("other", judged))).drop("_open", *_CANDIDATES)
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in angle brackets; of overlapping spans, the first stands for all."""
-    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    part = lambda start, size: F.substring(text, (start + 1).cast("int"), size.cast("int"))
-
-    def step(done: Column, s: Column) -> Column:
-        added = F.when(s["start"] >= done["at"], F.concat(part(done["at"], s["start"] - done["at"]), F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], added).alias("out"))
-
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, step, lambda done: F.concat(done["out"], part(done["at"], F.length(text))))).otherwise(text)
+def mask_personal_data(documents: DataFrame, classifier: list[float], least: float = 0.9, text: str = "text", names: str = GIVEN_NAMES) -> DataFrame:
+    """``documents`` with personal data in ``text`` replaced by its kind in angle brackets, the exact kinds first; a null text stays null."""
+    tag = lambda kind, match, _: F.when(_is_valid(kind, match), F.lit(f"<{kind}>")).otherwise(match)
+    done = _rewritten(documents, text, BASE_PATTERNS, tag)
+    if not classifier:
+        return done
+    judge = _is_personal(classifier, least, names)
+    span = lambda match, before: F.struct(match.alias("match"), F.right(before, F.lit(_CONTEXT_CHARS)).alias("before"))
+    return _rewritten(done, text, CANDIDATE_PATTERNS, lambda _, match, before: F.when(judge(span(match, before)), F.lit("<other>")).otherwise(match))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
