@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 
 from orderflow.llm.benchmark_overlap import find_benchmark_text
 from orderflow.llm.language_id import UNKNOWN, identify_languages, train
-from orderflow.llm.personal_data import find_personal_data, masked, train_span_classifier
+from orderflow.llm.personal_data import mask_personal_data, train_span_classifier
 from orderflow.llm.shingle_join import near_duplicate_groups
 from orderflow.llm.source_mixing import mix_sources
 from orderflow.session import stored_copy
@@ -44,7 +44,7 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data in the texts by its kind, such as ``<email>``, and counts the characters again."""
-    found = find_personal_data(_whole_rows(docs), train_span_classifier(docs)).select("row", masked(F.col("text"), F.col("personal")).alias("text"))
+    found = mask_personal_data(_whole_rows(docs), train_span_classifier(docs))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     return found.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
