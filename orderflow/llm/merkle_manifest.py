@@ -120,7 +120,7 @@ def prove_rows(documents: DataFrame, received: str = "text") -> DataFrame:
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("tree"), "doc_id", row_digest(*fields).alias("leaf"),
         F.when(~same, row_digest(*fields[:-1], F.col(received))).alias("changed"),
     )
-    leaves = with_places(leaf, "tree", ["doc_id", "leaf"])
+    leaves = with_places(stored_copy(leaf, "leaf_digests"), "tree", ["doc_id", "leaf"])
     tiers = build_trees(leaves.withColumnRenamed("leaf", "digest"))
     sources = with_places(tiers[-1].select(F.lit("").alias("tree"), F.col("tree").alias("source"), F.col("digest").alias("subroot")), "tree", ["source"])
     top = build_trees(sources.withColumnRenamed("subroot", "digest"))
