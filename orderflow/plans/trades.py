@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators.canonical import canonical_trades, rows_of_files, trade_files, validate_trades
+from orderflow.operators.corrections import delivery_changes
+from orderflow.operators.fills import replay_orders
 from orderflow.operators.flow import cvd_1m, footprint_1m, trade_events as signed_events
 from orderflow.operators.sessions import tag_trade_sessions
 from orderflow.plans.inputs import Inputs
@@ -14,6 +16,9 @@ from orderflow.session import fresh_dir
 from orderflow.sources.catalog import raw_file_catalog
 from orderflow.sources.store import TableSpec
 
+# Contracts of the orders whose fills are replayed.
+ORDER_SIZES = (10, 50, 200, 1000)
+
 # Version tag of the one-minute trade metric tables.
 METRICS_VERSION = "v1"
 
@@ -39,6 +44,19 @@ def trades_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     return ingest_trades(inp.spark, inp.table("late_trades"), raw_file_catalog(inp.table("late_files")), inp.refs, store)
 
 
+def delivery_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the vendor added, removed and corrected each time a trade file was delivered again."""
+    inp = Inputs(spark, tables_dir)
+    files = raw_file_catalog(inp.listing.unionByName(inp.table("late_files"))).where("dataset_kind = 'trades'")
+    return delivery_changes(inp.tape.unionByName(inp.table("late_trades")), files)
+
+
+def order_fill_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fills and slippage of orders that take a tenth of the volume of each contract's regular hours."""
+    inp = Inputs(spark, tables_dir)
+    return replay_orders(canonical_trades(inp.tape, inp.catalog, inp.refs, only_session="RTH"), inp.refs, ORDER_SIZES)
+
+
 def trade_session_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid trade with its UTC trade date and regular-hours flag (before the session split)."""
     inp = Inputs(spark, tables_dir)

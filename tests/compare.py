@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "tape_trades", "second_bars", "raw_files", "daily_wide", "sheet_cells", "instrument_refs",
-    "coverage_log", "stored_dates",
+    "coverage_log", "stored_dates", "late_trades", "late_files",
 )
 
 
