@@ -1,13 +1,12 @@
 """Finding passages of evaluation benchmarks in documents, in one pass over each text.
 
-All windows of consecutive benchmark words form one Aho-Corasick automaton.  It runs over the normalised text (lower case, words joined by
-single spaces), and every find is mapped back to the words, and so to the offsets, of the original text.
+All windows of consecutive benchmark words form one Aho-Corasick automaton.  It runs over the normalised text as a row of word numbers (lower
+case, punctuation left out), and every find is mapped back to the offsets of its words in the original text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from functools import lru_cache
 
 import ahocorasick
@@ -28,38 +27,34 @@ def normal_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_NORMAL).split()
 
 
-def benchmark_windows(items: list[tuple[str, bytes | None]], words: int) -> dict[str, list[str]]:
-    """Each run of ``words`` words of an item, or a shorter item whole, with the ids of the items that hold it."""
-    holders = defaultdict(set)
-    for item, text in items:
-        tokens = normal_words(text)
-        for i in range(max(1, len(tokens) - words + 1) if tokens else 0):
-            holders[b" %b " % b" ".join(tokens[i : i + words])].add(item)
-    return {window.decode("latin-1"): sorted(ids) for window, ids in holders.items()}
-
-
 @lru_cache(maxsize=2)
-def _automaton(windows: Broadcast) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for window, items in windows.value.items():
-        automaton.add_word(window, (window.count(" ") - 1, items))
+def _automaton(items: Broadcast, words: int) -> tuple[dict[bytes, int], ahocorasick.Automaton]:
+    """Numbers of the benchmark's words, and an automaton of each run of ``words`` words of an item, or of a shorter item whole.
+
+    A find gives the window's length and the ids of the items that hold it.
+    """
+    numbers: dict[bytes, int] = {}
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    for item, text in items.value:
+        tokens = tuple(numbers.setdefault(w, len(numbers) + 1) for w in normal_words(text))
+        found = min(words, len(tokens)), () if item is None else (item,)  # one object for all windows that no other item holds
+        for i in range(max(1, len(tokens) - words + 1) if tokens else 0):
+            window = tokens[i : i + words]
+            size, holders = automaton.get(window, found)
+            automaton.add_word(window, found if holders in ((), found[1]) else (size, tuple({*holders, *found[1]})))
     automaton.make_automaton()
-    return automaton
+    return numbers, automaton
 
 
-def _find(texts: list[bytes | None], windows: Broadcast) -> list[tuple]:
-    if not windows.value:
-        return [(len(normal_words(t)), 0, [], []) for t in texts]
-    automaton, rows = _automaton(windows), []
+def _find(texts: list[bytes | None], benchmark: Broadcast, size: int) -> list[tuple]:
+    numbers, automaton = _automaton(benchmark, size)
+    rows = []
     for text in texts:
         words = normal_words(text)
-        normal = f" {b' '.join(words).decode('latin-1')} "
-        runs, items, at, before = [], set(), 0, 0
-        for end, (size, holders) in automaton.iter(normal):
-            before += normal.count(" ", at, end)  # spaces left of the window's last one: the number of the word after it
-            at = end
+        runs, items = [], set()
+        for last, (length, holders) in automaton.iter(tuple([numbers.get(w, 0) for w in words])) if numbers and words else ():
             items.update(holders)
-            runs.append((before - size, before))
+            runs.append((last + 1 - length, last + 1))
         merged: list[list[int]] = []
         for first, last in sorted(runs):
             if merged and first <= merged[-1][1]:
@@ -78,16 +73,17 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, words: int =
     """``documents`` with ``n_words``, ``n_hit`` (words inside a benchmark window), ``items`` (ids of the items found, sorted as strings)
     and ``spans`` (offsets in code points, end exclusive).
 
-    A null or empty text has no words; benchmark items without words, or with a null id, are never found.
+    A null or empty text has no words; benchmark items without words are never found, and one without an id
+    counts in ``n_hit`` and ``spans`` only.
     """
-    held = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
+    held = benchmark.where("text is not null").select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     size = held.agg(F.sum(F.length("text"))).first()[0] or 0
     if size > MOST_BENCHMARK_BYTES:
         raise ValueError(f"the benchmark has {size} bytes of text; scan it in parts of at most {MOST_BENCHMARK_BYTES}")
-    windows = documents.sparkSession.sparkContext.broadcast(benchmark_windows([(r[0], bytes(r[1])) for r in held.collect()], words))
+    items = documents.sparkSession.sparkContext.broadcast([(r[0], bytes(r[1])) for r in held.collect()])
     return add_text_columns(
         documents, "n_words bigint, n_hit bigint, items array<string>, spans array<struct<start:bigint,end:bigint>>",
-        lambda texts: _find(texts, windows), keep,
+        lambda texts: _find(texts, items, words), keep,
     )
 
 

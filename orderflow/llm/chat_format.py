@@ -15,8 +15,9 @@ CHUNK_TURNS = 256
 
 
 def render_turn(role: Column, text: Column) -> Column:
-    """A turn in the common chat markup."""
-    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
+    """A turn in the common chat markup.  Markers that were typed into the role or text get a space, so they can't start or end a turn."""
+    plain = lambda said: F.regexp_replace(said, r"<\|(im_start|im_end)\|>", "<| $1 |>")
+    return F.concat(F.lit("<|im_start|>"), plain(role), F.lit("\n"), plain(text), F.lit("<|im_end|>\n"))
 
 
 def _turns(conversations: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _WINDOW = 5
 #: Shorter texts may hold no stop word by chance, so they have no stop-word ratio.
 _ENOUGH_WORDS = 50
-#: The most frequent function words of English, French, German and Spanish; running text in these languages holds some of them.
+#: Languages whose running text is known to hold some of the stop words.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
+#: The most frequent function words of these languages.
 STOP_WORDS = (
     "the of and to in is that for it as was with be by on not he his are this at from "
     "le la les de des du et un une est que dans pour sur pas qui au par plus se "
@@ -40,23 +42,25 @@ RULES = (
 )
 
 
-def text_statistics(documents: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
+def text_statistics(documents: DataFrame, keep: list[str], text: str = "text", lang: str = "lang") -> DataFrame:
     """``keep`` columns of ``documents`` and the statistics that rules can name.
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (characters of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that
     equal an earlier line), ``n_repeat_words`` (words in five-word windows that occur twice or more), and ratios of these.  A null or empty
-    text has zeros, and ratios of 0.  ``stop_word_ratio`` is null for texts too short to judge.
+    text has zeros, and ratios of 0.  ``stop_word_ratio`` is null for texts too short to judge, and where
+    the column ``lang`` is absent, null or names a language whose stop words aren't known.
     """
+    judged = F.col(f"`{lang}`").isin(*STOP_WORD_LANGUAGES) if lang in documents.columns else F.lit(False)
     kept = [F.col(f"`{c}`") for c in keep]
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(_WORD))
     word = lambda i: F.get(F.col("_words"), i)
     parts = documents.select(
         *kept, F.regexp_extract_all(body, F.lit(_WORD), F.lit(0)).alias("_words"), lines.alias("_lines"),
-        F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
+        judged.alias("_judged"), F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
     )
     counted = parts.select(
-        *kept, "n_symbols", F.length(F.array_join("_words", "")).cast("bigint").alias("word_chars"), F.size("_words").cast("bigint").alias("n_words"), F.size("_lines").alias("_n_lines"),
+        *kept, "_judged", "n_symbols", F.length(F.array_join("_words", "")).cast("bigint").alias("word_chars"), F.size("_words").cast("bigint").alias("n_words"), F.size("_lines").alias("_n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
         F.size(F.filter("_words", lambda w: F.lower(w).isin(STOP_WORDS.split()))).alias("_n_stop"),
         F.when(F.size("_words") > _WINDOW, F.transform(
@@ -82,7 +86,7 @@ def text_statistics(documents: DataFrame, keep: list[str], text: str = "text") -
         *kept, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         ratio("n_repeat_words", "n_words").alias("repeat_word_ratio"), ratio("word_chars", "n_words").alias("mean_word_chars"),
         ratio("n_symbols", "n_words").alias("symbol_word_ratio"), ratio("n_dup_lines", "_n_lines").alias("dup_line_ratio"),
-        F.when(F.col("n_words") >= _ENOUGH_WORDS, F.col("_n_stop") / F.col("n_words")).alias("stop_word_ratio"),
+        F.when(F.col("_judged") & (F.col("n_words") >= _ENOUGH_WORDS), F.col("_n_stop") / F.col("n_words")).alias("stop_word_ratio"),
     )
 
 
