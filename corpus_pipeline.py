@@ -6,7 +6,7 @@ most one stage.  Rows pass through whole: extra columns of the documents survive
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -23,17 +23,26 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), "text")
 
 
+def _with(docs: DataFrame, new: dict[str, Column]) -> list[Column]:
+    """The columns of ``docs`` out of ``row``, with ``new`` values for those it names."""
+    return [new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns]
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents in a language that can be told; those without text or letters go.  The ``lang`` column stays as it was."""
-    found = identify_languages(_whole_rows(docs), train(docs), ["row"])
-    return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    """Keeps documents in a language that can be told, and notes it where ``lang`` was null.  Those without text or letters go."""
+    found = identify_languages(_whole_rows(docs), train(docs), ["row"]).where(F.col("lang_pred") != UNKNOWN)
+    return found.select(*_with(docs, {"lang": F.coalesce("row.lang", "lang_pred")}))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates; of repeated rows with one id, one.  Rows without an id go."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"), "doc_id")
-    return kept.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))).where("copy = 1").select("row.*")
+    """Keeps one document of each group of near-duplicates: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by id and text, so different texts under one id, or without an id, are documents of their own.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
+    first = near_duplicate_groups(docs.select(key.alias("doc_id"), "text")).where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    kept = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key")).join(first, "key", "left_semi")
+    return kept.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1").select("row.*")
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +54,7 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data in the texts by its kind, such as ``<email>``, and counts the characters again."""
     found = mask_personal_data(_whole_rows(docs), train_span_classifier(docs))
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
-    return found.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
+    return found.select(*_with(docs, {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}))
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
