@@ -1,12 +1,13 @@
 """Finding passages of evaluation benchmarks in documents, in one pass over each text.
 
-All windows of consecutive benchmark words form one Aho-Corasick automaton.  It runs over the normalised text as a row of word numbers (lower
-case, punctuation left out), and every find is mapped back to the offsets of its words in the original text.
+All windows of consecutive benchmark words form one Aho-Corasick automaton.  It runs over the normalised text (lower case, no punctuation),
+with each word written as a code of three characters, and every find is mapped back to the offsets of its words in the original text.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import ahocorasick
@@ -27,34 +28,47 @@ def normal_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_NORMAL).split()
 
 
+def word_codes(texts: Iterable[bytes | None]) -> dict[bytes, str]:
+    """A code of three characters for every word: the digits of its number, the first from an alphabet of its own, so finds start at words.
+
+    Codes keep the automaton small, and its nodes narrow however many words there are.
+    """
+    numbers: dict[bytes, int] = {}
+    for text in texts:
+        for word in normal_words(text):
+            numbers.setdefault(word, len(numbers))
+    base = 1 + int(len(numbers) ** (1 / 3))
+    return {word: chr(0x100 + n // base**2) + chr(0x2000 + n // base % base) + chr(0x2000 + n % base) for word, n in numbers.items()}
+
+
 @lru_cache(maxsize=2)
-def _automaton(items: Broadcast, words: int) -> tuple[dict[bytes, int], ahocorasick.Automaton]:
-    """Numbers of the benchmark's words, and an automaton of each run of ``words`` words of an item, or of a shorter item whole.
+def _automaton(items: Broadcast, words: int) -> tuple[dict[bytes, str], ahocorasick.Automaton]:
+    """Codes of the benchmark's words, and an automaton of each run of ``words`` words of an item, or of a shorter item whole.
 
     A find gives the window's length and the ids of the items that hold it.
     """
-    numbers: dict[bytes, int] = {}
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    codes = word_codes(text for _, text in items.value)
+    automaton = ahocorasick.Automaton()
     for item, text in items.value:
-        tokens = tuple(numbers.setdefault(w, len(numbers) + 1) for w in normal_words(text))
+        tokens = [codes[w] for w in normal_words(text)]
         found = min(words, len(tokens)), () if item is None else (item,)  # one object for all windows that no other item holds
         for i in range(max(1, len(tokens) - words + 1) if tokens else 0):
-            window = tokens[i : i + words]
+            window = "".join(tokens[i : i + words])
             size, holders = automaton.get(window, found)
             automaton.add_word(window, found if holders in ((), found[1]) else (size, tuple({*holders, *found[1]})))
     automaton.make_automaton()
-    return numbers, automaton
+    return codes, automaton
 
 
 def _find(texts: list[bytes | None], benchmark: Broadcast, size: int) -> list[tuple]:
-    numbers, automaton = _automaton(benchmark, size)
+    codes, automaton = _automaton(benchmark, size)
     rows = []
     for text in texts:
         words = normal_words(text)
         runs, items = [], set()
-        for last, (length, holders) in automaton.iter(tuple([numbers.get(w, 0) for w in words])) if numbers and words else ():
+        for end, (length, holders) in automaton.iter("".join([codes.get(w, "   ") for w in words])) if codes else ():
             items.update(holders)
-            runs.append((last + 1 - length, last + 1))
+            runs.append((end // 3 + 1 - length, end // 3 + 1))
         merged: list[list[int]] = []
         for first, last in sorted(runs):
             if merged and first <= merged[-1][1]:
