@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.sessions import local_date
@@ -31,3 +31,14 @@ def asof_daily(bars: DataFrame, series: DataFrame, lag_days: int = 1, tz: str =
     day = F.date_sub(local_date(F.col("bar_time"), tz), lag_days)
     keyed = bars.withColumn("_day", F.when(day > last_day, last_day).otherwise(day))
     return keyed.join(bounded_broadcast(days, _MAX_BROADCAST_DAYS), "_day", "left").drop("_day")
+
+
+def known_by_day(series: DataFrame, last_day: Column) -> DataFrame:
+    """For every calendar day up to ``last_day``, the latest row of each series dated before it, with ``day`` in place of its ``date``.
+
+    ``series`` has series_id, one row per date, and any other columns.
+    """
+    spans = series.withColumn("_following", F.lead("date").over(Window.partitionBy("series_id").orderBy("date")))
+    spans = spans.withColumn("_until", F.coalesce("_following", last_day)).where("date < _until")
+    days = F.explode(F.sequence(F.date_add("date", 1), "_until")).alias("day")
+    return spans.select(days, *[c for c in series.columns if c != "date"])

@@ -9,16 +9,27 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TRIAL = ("instrument_id", "lookback", "threshold")
 
 
+def side_of_mean(value: Column, mean: Column) -> Column:
+    """1 above the mean, -1 below it, and 0 where only rounding tells them apart, as in a series that stands still."""
+    gap = value - mean
+    return F.when(F.abs(gap) <= 1e-12 * F.greatest(F.abs(value), F.abs(mean)), 0).otherwise(F.signum(gap).cast("int"))
+
+
 def calm_days(volatility: DataFrame, window: int = 63) -> DataFrame:
     """Daily series (series_id, date, value) turned into 1 where the value is at most the mean of the latest ``window``, else 0."""
     latest = Window.partitionBy("series_id").orderBy("date").rowsBetween(1 - window, Window.currentRow)
-    return volatility.select("series_id", "date", (F.col("value") <= F.avg("value").over(latest)).cast("double").alias("value"))
+    return volatility.select("series_id", "date", (side_of_mean(F.col("value"), F.avg("value").over(latest)) <= 0).cast("double").alias("value"))
+
+
+def wanted_position(move: Column, threshold: int) -> Column:
+    """1, -1 or 0: the direction of a ``move`` of at least ``threshold`` ticks."""
+    return F.when(move >= threshold, 1).when(move <= -threshold, -1).otherwise(0)
 
 
 def momentum_trades(bars: DataFrame, trials: list[tuple[int, int]], cost: int = 1) -> DataFrame:
@@ -40,8 +51,7 @@ def momentum_trades(bars: DataFrame, trials: list[tuple[int, int]], cost: int =
     )
 
     def wish(lookback: int, threshold: int):
-        move = F.col(f"_move{lookback}")
-        target = F.when(move >= threshold, 1).when(move <= -threshold, -1).otherwise(0)
+        target = wanted_position(F.col(f"_move{lookback}"), threshold)
         return F.struct(F.lit(lookback).alias("lookback"), F.lit(threshold).alias("threshold"), target.alias("target"))
 
     rows = bars.select(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.sessions import local_date
-from orderflow.operators import continuous, strategy
+from orderflow.operators import continuous, daily_signals, gates, strategy
 from orderflow.operators.align import asof_daily
 from orderflow.operators.daily import daily_ohlc
 from orderflow.operators.lags import lag_scan
@@ -19,6 +19,7 @@ from orderflow.plans.inputs import Inputs
 from orderflow.session import stored_copy
 
 LOOKBACK, THRESHOLD = 10, 4
+DAILY_LOOKBACKS = (20, 60, 250)
 GRID = list(product((5, 10, 20, 40, 80), (2, 4, 8, 16)))
 OUT_OF_SAMPLE_START = dt.datetime(2024, 3, 1)
 FIRST_TEST_WEEK = dt.date(2024, 1, 29)
@@ -42,13 +43,17 @@ def _regular_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_copy(continuous_bars(spark, tables_dir).where("session = 'RTH'"), "continuous_bars")
 
 
-def _replay(inp: Inputs, bars: DataFrame, trials) -> DataFrame:
-    """Trades of all ``trials`` over ``bars``, gated by the VIX known at each bar."""
+def _in_ticks(inp: Inputs, bars: DataFrame) -> DataFrame:
+    """Bars with both prices, in ticks."""
     ticks = lambda price: F.round(F.col(price) / F.col("tick_size")).cast("bigint").alias(f"{price}_ticks")
     priced = bars.where("open is not null and close is not null").join(inp.refs.select("instrument_id", "tick_size"), "instrument_id")
-    priced = priced.select("instrument_id", "bar_time", ticks("open"), ticks("close"))
+    return priced.select("instrument_id", "date", "bar_time", ticks("open"), ticks("close"))
+
+
+def _replay(inp: Inputs, bars: DataFrame, trials) -> DataFrame:
+    """Trades of all ``trials`` over ``bars``, gated by the VIX known at each bar."""
     vix = wide_long(inp).where("series_id = 'vix_close'")
-    gated = asof_daily(priced, strategy.calm_days(vix)).withColumn("calm", F.col("daily_value") == 1)
+    gated = asof_daily(_in_ticks(inp, bars), strategy.calm_days(vix)).withColumn("calm", F.col("daily_value") == 1)
     return strategy.momentum_trades(gated, trials)
 
 
@@ -80,3 +85,19 @@ def strategy_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     earned = trades.groupBy("instrument_id", local_date(F.col("exit_time"), NEW_YORK).alias("date")).agg(F.sum("net_ticks").alias("net"))
     daily = bars.select("instrument_id", "date").distinct().join(earned, ["instrument_id", "date"], "left").fillna(0, ["net"])
     return strategy.bootstrap_totals(daily)
+
+
+def daily_strategy_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every daily indicator traded long and short on every instrument, and how likely luck alone makes the best as good."""
+    inp = Inputs(spark, tables_dir)
+    prices = daily_ohlc(sheets_long(inp), inp.refs).join(inp.refs.select("instrument_id", "tick_size"), "instrument_id")
+    results = stored_copy(daily_signals.signal_results(prices, wide_long(inp), DAILY_LOOKBACKS), "signal_results")
+    return daily_signals.trial_figures(results).join(daily_signals.selection_luck(results), list(daily_signals.TRIAL))
+
+
+def regime_gate_test(spark: SparkSession, tables_dir: str, lookback: int = LOOKBACK, threshold: int = THRESHOLD) -> DataFrame:
+    """The intraday strategy under every daily indicator's gate, against the same gate shifted in time."""
+    inp = Inputs(spark, tables_dir)
+    bars = _in_ticks(inp, continuous_bars(spark, tables_dir).where("session = 'RTH'"))
+    outcomes = stored_copy(gates.day_outcomes(bars, lookback, threshold), "day_outcomes")
+    return gates.gate_report(outcomes, wide_long(inp))

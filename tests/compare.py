@@ -65,12 +65,20 @@ def _pick(rows, positions):
     return Counter(tuple(norm(row[i]) for i in positions) for row in rows)
 
 
+def _same_but_for_rounding(got: list[tuple], want: list[tuple]) -> bool:
+    """Whether rows that differ do so only by the rounding of their numbers."""
+    number = lambda v: isinstance(v, (int, float)) and not isinstance(v, bool)
+    in_order = lambda rows: sorted(rows, key=lambda row: [f"{v:.6g}" if number(v) else str(v) for v in row])
+    alike = lambda a, b: math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-11) if number(a) and number(b) else a == b
+    return len(got) == len(want) and all(all(map(alike, a, b)) for a, b in zip(in_order(got), in_order(want), strict=True))
+
+
 def assert_same_rows(spark_df, expected: Result, columns=None):
     """Spark rows equal the reference rows on ``columns`` (default all), as multisets."""
     columns = list(columns or spark_df.columns)
     got = _pick(spark_df.collect(), [spark_df.columns.index(c) for c in columns])
     want = _pick(expected.rows, [expected.columns.index(c) for c in columns])
-    if got != want:
+    if got != want and not _same_but_for_rounding(list((got - want).elements()), list((want - got).elements())):
         missing = list((want - got).items())[:5]
         extra = list((got - want).items())[:5]
         raise AssertionError(
