@@ -17,7 +17,7 @@ from itertools import accumulate
 import pandas as pd
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -59,14 +59,21 @@ def apply_edit(text: str, lengths: list[int], tree: list[int], start: int, end:
     first, last = touches[0], touches[-1]
     begin = ends[first] - lengths[first]
     region = text[begin:start] + new + text[end : ends[last]]
-    # The first of these segments takes in the whole region, so the tree keeps its shape.
-    width = len(tree) // 2
-    for i in range(first, last + 1):
-        lengths[i], value = (len(region), count(region)) if i == first else (0, 0)
-        at, change = width + i, value - tree[width + i]
-        while at:
-            tree[at] += change
-            at //= 2
+    sizes = segment_lengths(region)
+    cuts = [0, *accumulate(sizes)]
+    values = [count(region[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    width, free = len(tree) // 2, last - first + 1 - len(sizes)
+    if free < 0:  # much new text needs more leaves than there were: the sums are made anew, from counts that are known
+        leaves = tree[width : width + len(lengths)]
+        lengths[first : last + 1], leaves[first : last + 1] = sizes, values
+        tree[:] = sum_tree(leaves)
+    else:
+        for i, size, value in zip(range(first, last + 1), sizes + [0] * free, values + [0] * free, strict=True):
+            lengths[i] = size
+            at, change = width + i, value - tree[width + i]
+            while at:
+                tree[at] += change
+                at //= 2
     return text[:start] + new + text[end:], len(region)
 
 
@@ -80,7 +87,7 @@ def index_tokens(documents: DataFrame, ranks_file: str | None = None) -> DataFra
     """``documents`` with ``segments`` (characters of each) and ``token_tree``, whose second entry is the document's count.
 
     ``ranks_file``, read where the job is started, holds the vocabulary's byte pairs by rank; by default one of those in the folder that
-    TOKENIZER_DIR names.  A null text counts as empty, with no tokens.
+    TOKENIZER_DIR names.  A null text counts as empty, with no tokens.  Columns of ``documents`` with the names of the new ones are replaced.
     """
     ranks = _vocabulary(documents, ranks_file)
 
@@ -95,14 +102,15 @@ def index_tokens(documents: DataFrame, ranks_file: str | None = None) -> DataFra
                 rows.append((lengths, sum_tree([len(encode(text[a:b])) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])))
             yield pd.DataFrame(rows, columns=["segments", "token_tree"])
 
-    return documents.withColumn("_index", index(F.coalesce("text", F.lit("")))).select(*documents.columns, "_index.*")
+    rest = [F.col(f"`{c}`") for c in documents.columns if c not in ("segments", "token_tree")]
+    return documents.select(*rest, index(F.coalesce("text", F.lit(""))).alias("_index")).select(*rest, "_index.*")
 
 
 def recount_tokens(indexed: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """An ``index_tokens`` table after the edits in its column ``edits``: array of (start, end, replacement), in characters of the old text.
 
     Updates ``text``, ``segments`` and ``token_tree``, and adds ``chars_encoded``.  Edits must not overlap; those beyond the text's end apply
-    at its end.  Null edits change nothing, and a null replacement deletes.
+    at its end.  Null edits change nothing, a null replacement deletes, a null start is the text's start and a null end the edit's start.
     """
     ranks = _vocabulary(indexed, ranks_file)
 
@@ -114,12 +122,17 @@ def recount_tokens(indexed: DataFrame, ranks_file: str | None = None) -> DataFra
             for text, segments, tree, edits in zip(*batch, strict=True):
                 segments, tree, encoded = list(map(int, segments)), list(map(int, tree)), 0
                 for edit in sorted(edits, key=lambda e: -e["start"]):  # from the end, so that earlier offsets stay right
-                    text, size = apply_edit(text, segments, tree, edit["start"], edit["end"], edit["replacement"] or "", lambda t: len(encode(t)))
+                    text, size = apply_edit(text, segments, tree, edit["start"], edit["end"], edit["replacement"], lambda t: len(encode(t)))
                     encoded += size
                 rows.append((text, segments, tree, encoded))
             yield pd.DataFrame(rows, columns=["text", "segments", "token_tree", "chars_encoded"])
 
-    none = F.array().cast(indexed.schema["edits"].dataType)
-    new = recount(F.coalesce("text", F.lit("")), "segments", "token_tree", F.coalesce("edits", none))
-    rest = [c for c in indexed.columns if c not in ("text", "segments", "token_tree", "edits")]
-    return indexed.withColumn("_new", new).select(*rest, "_new.*")
+    def filled(edit: Column) -> Column:
+        start = F.coalesce(edit["start"], F.lit(0))
+        return F.struct(start.alias("start"), F.coalesce(edit["end"], start).alias("end"), F.coalesce(edit["replacement"], F.lit("")).alias("replacement"))
+
+    edits = F.coalesce("edits", F.array().cast(indexed.schema["edits"].dataType))
+    edits = F.transform(F.filter(edits, lambda e: e.isNotNull()), filled)
+    new = recount(F.coalesce("text", F.lit("")), "segments", "token_tree", edits)
+    rest = [F.col(f"`{c}`") for c in indexed.columns if c not in ("text", "segments", "token_tree", "edits", "chars_encoded")]
+    return indexed.select(*rest, new.alias("_new")).select(*rest, "_new.*")
